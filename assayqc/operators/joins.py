@@ -1,9 +1,15 @@
 """Lookup joins against the reference tables.
 
 Reports enrich the activity logs (the large, growing side) with the small
-reference tables. The reference side is broadcast only after its row count has
-been checked against a bound, so a broadcast can never grow with the logs;
-above the bound the join falls back to a shuffle join chosen by Spark.
+reference tables. No join carries an unconditional broadcast hint: Spark's
+planner broadcasts a side only when its size, estimated from file statistics
+(``spark.sql.autoBroadcastJoinThreshold``) or measured at run time by adaptive
+execution (``spark.sql.adaptive.autoBroadcastJoinThreshold``), is under the
+threshold, and otherwise plans a sort-merge join. The reference tables hold
+hundreds of rows, so they are broadcast and the log is never shuffled for
+them; if they ever grew past the threshold the jobs would still run.
+``bounded_broadcast`` offers an explicit row-count check for callers that want
+one.
 
 All keys compare null-safely: a missing key matches a missing key, as the
 reports require. A key found twice on the right fans rows out, as a left join
@@ -40,13 +46,14 @@ def _pairs(on):
 
 
 def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
-                broadcast: bool = True, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                broadcast: bool = False, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``right`` onto ``left`` on null-safe equal keys, keeping left's key columns.
 
     ``on`` is a column name, or a list of names or (left_name, right_name)
     pairs. The right key columns are dropped; its other columns are appended.
     ``how`` is any Spark join type that keeps left columns ("left", "inner",
-    "left_semi", "left_anti").
+    "left_semi", "left_anti"). ``broadcast=True`` adds a row-count check of
+    the right side (one small job) and hints a broadcast under the bound.
     """
     pairs = _pairs(on)
     r = right
@@ -75,10 +82,8 @@ def semi_join(dim: DataFrame, facts: DataFrame, on) -> DataFrame:
     """
     pairs = _pairs(on)
     keys = facts.select(*[F.col(fk).alias(f"__fk{i}") for i, (_, fk) in enumerate(pairs)]).distinct()
-    d = bounded_broadcast(dim)
+    d = dim
     cond = reduce(lambda a, b: a & b, [
         F.col(f"__d.{dk}").eqNullSafe(F.col(f"__f.__fk{i}")) for i, (dk, _) in enumerate(pairs)])
-    # The fact key set may be large: keep it as the streamed side and match the
-    # (broadcast) dimension rows against it, then project the dimension back.
     matched = keys.alias("__f").join(d.alias("__d"), cond, "inner").select("__d.*")
     return matched
