@@ -25,8 +25,11 @@ def count_wells(df: DataFrame, keys, flags: dict[str, Column] | None = None,
     """
     flags = flags or {}
     keys = list(keys)
-    per_well = df.groupBy(*keys, id_col).agg(
-        *[F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(name) for name, cond in flags.items()])
+    if flags:
+        per_well = df.groupBy(*keys, id_col).agg(
+            *[F.max(F.coalesce(cond, F.lit(False)).cast("int")).alias(name) for name, cond in flags.items()])
+    else:
+        per_well = df.select(*keys, id_col).distinct()
     aggs = [F.count(F.lit(1)).alias(total)]
     aggs += [F.sum(name).cast("bigint").alias(name) for name in flags]
     if keys:

@@ -1,6 +1,7 @@
 """Plate reports against their reference SQL, on the small and the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from assayqc.plans import plate
 from tests.conftest import assert_same_rows, duck, duck_rows, folder, spark_rows
@@ -19,5 +20,5 @@ def test_matches_reference_sql(spark, tables, name):
 
 def test_rates_denominator_constant_per_month(spark):
     df = plate.plate_error_rates_from_folder(spark, folder("odd"))
-    per_month = df.groupBy("test_month_year").agg({"plates": "count_distinct"}).collect()
-    assert all(r[1] <= 1 for r in per_month)
+    per_month = df.groupBy("test_month_year").agg(F.count_distinct("plates").alias("n")).collect()
+    assert all(r["n"] <= 1 for r in per_month)
