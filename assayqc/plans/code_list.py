@@ -77,6 +77,13 @@ def slot_pieces(col="error_code_list", max_slots: int = MAX_SLOTS) -> Column:
         F.slice(code_pieces(c), 1, max_slots))
 
 
+def matched_tests(activity: DataFrame, instruments: DataFrame, model_pattern: str = MODEL_PATTERN) -> DataFrame:
+    """Tests joined to their qualifying registrations, with ``ids`` = ids the test takes (one per match)."""
+    base = activity.select("log_seq", decimal_number("instrument_id").alias("instrument_number"))
+    tests = lookup_join(base, list_instrument_matches(instruments, model_pattern), "instrument_number", how="inner")
+    return tests.select("log_seq", F.size("matches").alias("ids"))
+
+
 def numbered_tests(tests: DataFrame, weight: str) -> DataFrame:
     """Attach ``offset_before``: ids used by all tests earlier in log order.
 
@@ -88,7 +95,8 @@ def numbered_tests(tests: DataFrame, weight: str) -> DataFrame:
 
 def code_list_errors(activity: DataFrame, instruments: DataFrame, error_types: DataFrame, sites: DataFrame,
                      model_pattern: str = MODEL_PATTERN, supplier_id: int = CODE_LIST_SUPPLIER,
-                     max_slots: int = MAX_SLOTS, overrides: dict[str, str] = DEFAULT_OVERRIDES) -> DataFrame:
+                     max_slots: int = MAX_SLOTS, overrides: dict[str, str] = DEFAULT_OVERRIDES,
+                     first_id: int = 1) -> DataFrame:
     """One row per test and distinct code, error-free tests kept, with ids, descriptions and sites.
 
     Tests join every qualifying registration whose id denotes the same number
@@ -96,7 +104,8 @@ def code_list_errors(activity: DataFrame, instruments: DataFrame, error_types: D
     each repeated copy its own block, an instrument's registrations
     consecutive in stored order. Slots are the first ``max_slots`` pieces,
     untrimmed; per test only the first slot of each code survives, so slot
-    letters keep their gaps.
+    letters keep their gaps. ``first_id`` is the number of the first id, so
+    a report can be continued over later tests.
     """
     base = activity.select("log_seq", "instrument_id", "country_code", "test_type_id", "error_code_list",
                            "test_date", *FLAG_COLUMNS, "excluded_test",
@@ -109,7 +118,8 @@ def code_list_errors(activity: DataFrame, instruments: DataFrame, error_types: D
     rows = rows.where(F.col("__code").isNull()
                       | (F.array_position("__pieces", F.col("__code")) == F.col("__pos") + 1))
     rows = rows.select(
-        F.concat(F.lit(ID_PREFIX), (F.col("offset_before") + F.col("__j") + 1).cast("string")).alias("internal_id"),
+        F.concat(F.lit(ID_PREFIX), (F.col("offset_before") + F.col("__j") + F.lit(first_id)).cast("string"))
+        .alias("internal_id"),
         slot_letter(F.col("__pos")).alias("name"),
         F.col("__code").alias("error_code_list"),
         F.col("instrument_number").alias("instrument_id"),
