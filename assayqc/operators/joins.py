@@ -56,9 +56,13 @@ def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
     the right side (one small job) and hints a broadcast under the bound.
     """
     pairs = _pairs(on)
-    r = right
-    for i, (_, rk) in enumerate(pairs):
-        r = r.withColumnRenamed(rk, f"__rk{i}")
+    renames = {rk: f"__rk{i}" for i, (_, rk) in enumerate(pairs)}
+    right_cols = [c for c in right.columns if c not in renames]
+    left_cols = left.columns
+    clash = set(right_cols) & set(left_cols)
+    if clash and how not in ("left_semi", "left_anti"):
+        raise ValueError(f"lookup_join: columns on both sides: {sorted(clash)}")
+    r = right.withColumnsRenamed(renames)
     if broadcast:
         r = bounded_broadcast(r, max_broadcast_rows)
     cond = reduce(lambda a, b: a & b, [
@@ -66,12 +70,7 @@ def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
     joined = left.alias("__l").join(r.alias("__r"), cond, how)
     if how in ("left_semi", "left_anti"):
         return joined
-    right_cols = [c for c in r.columns if not c.startswith("__rk")]
-    clash = set(right_cols) & set(left.columns)
-    if clash:
-        raise ValueError(f"lookup_join: columns on both sides: {sorted(clash)}")
-    return joined.select(*[F.col(f"__l.{c}") for c in left.columns],
-                         *[F.col(f"__r.{c}") for c in right_cols])
+    return joined.select(*[f"__l.{c}" for c in left_cols], *[f"__r.{c}" for c in right_cols])
 
 
 def semi_join(dim: DataFrame, facts: DataFrame, on) -> DataFrame:

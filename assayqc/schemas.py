@@ -108,13 +108,14 @@ def conform(df: DataFrame, table: str, columns=None) -> DataFrame:
     """
     schema = TABLE_SCHEMAS[table]
     wanted = columns if columns is not None else REQUIRED_COLUMNS[table]
-    require_columns(df, table, wanted)
+    present = {f.name: f.dataType for f in df.schema.fields}
+    for column in wanted:
+        if column not in present:
+            raise MissingColumnError(table, column)
     types = {f.name: f.dataType for f in schema.fields}
-    picked = []
-    for name in wanted:
-        col = F.col(name)
-        if df.schema[name].dataType != types[name]:
-            col = col.try_cast(types[name])
-        picked.append(col.alias(name))
-    extra = [F.col(c) for c in df.columns if c not in wanted and c not in types]
+    extra = [c for c in present if c not in wanted and c not in types]
+    if all(present[name] == types[name] for name in wanted):
+        return df.select(*wanted, *extra)
+    picked = [F.col(name) if present[name] == types[name] else F.col(name).try_cast(types[name]).alias(name)
+              for name in wanted]
     return df.select(*picked, *extra)
