@@ -1,4 +1,4 @@
-"""Input contracts of the six laboratory tables.
+"""Declared schemas of the six laboratory tables.
 
 Each table is bound by column name. Extra columns are ignored; a missing
 column fails with the table and column named, before any job runs.
@@ -101,9 +101,9 @@ def require_columns(df: DataFrame, table: str, columns) -> None:
 
 
 def conform(df: DataFrame, table: str, columns=None) -> DataFrame:
-    """Select a table's contract columns by name, cast to their contract types.
+    """Select a table's declared columns by name, cast to their declared types.
 
-    Columns outside the contract pass through after the contract ones, so
+    Columns outside the declared schema pass through after the declared ones, so
     helper columns such as a stored-order position survive.
     """
     schema = TABLE_SCHEMAS[table]

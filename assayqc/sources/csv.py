@@ -4,7 +4,7 @@ Reading: every field is read as text (so codes like ``0021`` and ``6282.30``
 keep their form), fields are trimmed, ``NA`` and empty fields are missing,
 columns are bound by each file's own header (files of one table may order
 their columns differently or carry extra ones), and values are then cast to
-the table's contract types. A value that does not convert becomes null and
+the table's declared types. A value that does not convert becomes null and
 its row is reported, with the column, in a quarantine frame.
 
 Writing: a header row, missing values as ``NA``, empty text as ``""``,
@@ -93,7 +93,7 @@ def read_csv_text(spark: SparkSession, path: str, empty_as_missing: bool = True,
 
 
 def type_columns(df: DataFrame, table: str, columns=None) -> tuple[DataFrame, DataFrame]:
-    """Cast text columns to the table's contract types by name.
+    """Cast text columns to the table's declared types by name.
 
     Returns (typed rows, quarantine). A value that does not convert is null in
     the typed rows, and its row appears in the quarantine with the offending

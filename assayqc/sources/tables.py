@@ -27,7 +27,7 @@ def with_stored_order(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, stored_order: bool | None = None) -> DataFrame:
-    """One table by name, bound to its contract columns and types."""
+    """One table by name, bound to its declared columns and types."""
     df = spark.read.parquet(table_path(folder, name))
     if stored_order is None:
         stored_order = name in REFERENCE_TABLES
