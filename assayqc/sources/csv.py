@@ -22,8 +22,10 @@ from pyspark.sql import types as T
 from assayqc.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS, MissingColumnError
 from assayqc.sources import fs
 
+# nullValue "NA": a quoted empty field stays empty text, while NA and an unquoted empty field are missing
+# (with the default empty nullValue Spark would read "" as missing too).
 READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "false", "mode": "PERMISSIVE",
-                "inferSchema": "false"}
+                "inferSchema": "false", "nullValue": "NA"}
 WRITE_OPTIONS = {"header": "true", "escape": '"', "nullValue": "NA", "emptyValue": '""',
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 MISSING_MARKERS = ("NA",)
