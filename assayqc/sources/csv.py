@@ -40,18 +40,53 @@ def table_location(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"no CSV table {name!r} in {folder}")
 
 
-def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Header line of every CSV file under ``path``, in one distributed pass.
+HEADER_READ_BYTES = 1 << 16
 
-    A file's header is the first line of its first split: within a split,
-    lines are read in order, so the line with the smallest generated id among
-    those at block offset 0 is the header.
-    """
+
+def _first_lines_by_scan(spark: SparkSession, path: str) -> list:
+    """Fallback for stores Arrow cannot open: the first line of each file's first split, read by Spark."""
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"), "value")
-    heads = (lines.where(F.col("block") == 0).groupBy("file")
-             .agg(F.min_by("value", "pos").alias("header")).collect())
+    return (lines.where(F.col("block") == 0).groupBy("file")
+            .agg(F.min_by("value", "pos").alias("header")).collect())
+
+
+def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Header line of every CSV file under ``path``, grouped: {header: [files]}.
+
+    Files are listed from Spark's file index (no data read); their first lines
+    are read in parallel tasks, only a few kilobytes per file. Only file names
+    and header lines reach the driver.
+    """
+    # Defined here so Spark ships the function itself to the tasks.
+    def first_lines(batches, read_bytes=HEADER_READ_BYTES):
+        """First line of each file in the batch, read through Arrow's filesystem (a few kilobytes per file)."""
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            heads = []
+            for uri in pdf["file"]:
+                filesystem, path = pafs.FileSystem.from_uri(uri)
+                data = b""
+                with filesystem.open_input_stream(path) as stream:
+                    while b"\n" not in data:
+                        chunk = stream.read(read_bytes)
+                        if not chunk:
+                            break
+                        data += chunk
+                heads.append(data.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig"))
+            yield pd.DataFrame({"file": pdf["file"], "header": heads})
+
+    files = spark.read.text(path).inputFiles()
+    if not files:
+        return {}
+    names = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 256))
+    try:
+        heads = names.mapInPandas(first_lines, "file string, header string").collect()
+    except Exception:
+        heads = _first_lines_by_scan(spark, path)
     groups: dict[str, list[str]] = {}
     for row in heads:
         groups.setdefault(row["header"], []).append(row["file"])
