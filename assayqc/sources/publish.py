@@ -15,7 +15,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from assayqc.sources import fs
 from assayqc.sources.csv import write_csv
@@ -72,6 +73,21 @@ def write_atomically(spark: SparkSession, df: DataFrame, final: str, token: str
     return True
 
 
+def write_counted(spark: SparkSession, df: DataFrame, final: str, token: str | None = None,
+                  writer=write_csv, on_step=None) -> int | None:
+    """:func:`write_atomically`, returning the rows written, counted during the write itself.
+
+    The count is an observed metric of the writing job, so the data is read
+    once and nothing is cached. Returns None when the output of ``token`` was
+    already in place and nothing was written.
+    """
+    observation = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    if not write_atomically(spark, observed, final, token, writer, on_step):
+        return None
+    return int(observation.get["rows"])
+
+
 def dated_name(name: str, run_date: dt.date | str | None = None) -> str:
     """``<name>_<yyyy-mm-dd>`` for the run date (today by default)."""
     if run_date is None:
