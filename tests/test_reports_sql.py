@@ -7,6 +7,8 @@ import pytest
 from tests.conftest import assert_same_rows, duck, duck_rows, folder, spark_rows
 
 REPORTS = {
+    "assayqc.plans.steps": ["dense_row_id", "split_to_slots", "flag_duplicates", "keep_first", "plates_affected",
+                            "distinct_values"],
     "assayqc.plans.code_list": ["error_catalogue_lookup", "code_list_errors", "code_list_slots",
                                 "code_list_error_rates", "code_list_parse_issues", "code_cooccurrence"],
     "assayqc.plans.quality": ["activity_dedup", "error_count_code_mismatch", "orphan_instrument_activity",
@@ -31,3 +33,12 @@ def test_matches_reference_sql(spark, tables, module, name):
     df = getattr(mod, f"{name}_from_folder")(spark, folder(tables))
     expected = duck_rows(duck(folder(tables)), getattr(mod, f"{name.upper()}_SQL"))
     assert_same_rows(spark_rows(df), expected, name)
+
+
+def test_report_order_sorts_by_keys_missing_last(spark):
+    from assayqc.plans import plate, steps
+    rows = [tuple(r)[:5] for r in steps.report_order_from_folder(spark, folder("odd")).collect()]
+    key = [tuple((v is None, v) for v in r) for r in rows]
+    assert key == sorted(key)
+    expected = duck_rows(duck(folder("odd")), plate.PLATE_ERROR_RATES_SQL)
+    assert sorted(map(repr, rows)) == sorted(repr(r[:5]) for r in expected)
