@@ -76,6 +76,11 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant 00:00 UTC of a day, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * F.lit(86_400))
+
+
 def decimal_number(col) -> Column:
     """The decimal number a text denotes ('0201' is 201.0); null if it is not one."""
     c = F.trim(_c(col))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assayqc.functions.columns import test_day
+from assayqc.functions.columns import test_day, utc_midnight
 from assayqc.plans.incremental import MonthlyRatesState, append_code_list_errors, append_part, merge_new_rows
 from assayqc.plans.plate import plate_error_detail
 from assayqc.plans.quality import DEFAULT_LATENESS_DAYS
@@ -55,7 +55,7 @@ def clock_tick(spark: SparkSession, day: dt.date) -> DataFrame:
 
 def on_time(lateness_days: int = DEFAULT_LATENESS_DAYS) -> Column:
     """A row is on time when loaded before the end of its test day plus the allowed lateness (UTC)."""
-    close = F.date_add(test_day(), 1 + lateness_days).cast("timestamp")
+    close = utc_midnight(F.date_add(test_day(), 1 + lateness_days))
     return test_day().isNotNull() & (F.col("loaded_at") < close)
 
 
