@@ -17,6 +17,31 @@ SESSION_DEFAULTS = {
 }
 
 
+# Settings for large clusters (hundreds of executors, logs of many terabytes). Shuffles start with many
+# partitions and adaptive execution coalesces them to ~256 MB each, splits skewed partitions (one instrument
+# may hold a large share of the rows) and broadcasts small sides from measured sizes. Scan splits of 256 MB
+# keep tasks well inside executor memory.
+CLUSTER_SETTINGS = {
+    **SESSION_DEFAULTS,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+    "spark.sql.autoBroadcastJoinThreshold": str(32 << 20),
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, overrides: dict | None = None) -> None:
+    """Apply :data:`CLUSTER_SETTINGS` (and ``overrides``) to a running session's SQL configuration."""
+    for key, value in {**CLUSTER_SETTINGS, **(overrides or {})}.items():
+        spark.conf.set(key, value)
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "assayqc") -> SparkSession:
     """Build (or reuse) a local session for development and tests."""
