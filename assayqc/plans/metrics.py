@@ -17,6 +17,7 @@ from assayqc.operators.joins import lookup_join
 from assayqc.plans.plate import attach_site_names, enrich_instruments
 from assayqc.plans.sql_fragments import model_sql, month_label_sql, month_start_sql, plate_id_sql, test_day_sql, \
     well_number_sql
+from assayqc.session import checkpoint_root
 from assayqc.sources.tables import read_table
 
 
@@ -264,6 +265,7 @@ def instrument_site_components(spark: SparkSession, instruments: DataFrame, max_
     a pair of aggregations on the edge list, checkpointed so lineage stays
     short; only a count of changed labels reaches the driver.
     """
+    checkpoint_root(spark)
     edges = (instruments.where(F.col("instrument_id").isNotNull() & F.col("supplier_site_id").isNotNull())
              .select("instrument_id", "supplier_site_id").distinct()).checkpoint()
     labels = edges.groupBy("instrument_id").agg(F.min("supplier_site_id").alias("label")).checkpoint()

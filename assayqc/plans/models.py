@@ -22,6 +22,7 @@ from assayqc.operators.joins import lookup_join
 from assayqc.plans.code_list import code_cooccurrence
 from assayqc.plans.metrics import daily_instrument_series, dated
 from assayqc.plans.plate import attach_site_names, enrich_instruments
+from assayqc.session import checkpoint_root
 from assayqc.sources.tables import read_table
 
 # Spike detection: trailing baseline length, minimum history, z-score and count thresholds.
@@ -213,6 +214,7 @@ def error_code_communities(activity: DataFrame, min_tests: int = MIN_PAIR_TESTS,
     ``max_rounds``. Rounds are joins and aggregations on the edge list,
     checkpointed; only a change count reaches the driver.
     """
+    checkpoint_root(activity.sparkSession)
     pairs = code_edges(activity, min_tests, min_jaccard)
     edges = (pairs.select(F.col("code_a").alias("src"), F.col("code_b").alias("dst"), "w")
              .unionByName(pairs.select(F.col("code_b").alias("src"), F.col("code_a").alias("dst"), "w"))
