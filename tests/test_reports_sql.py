@@ -14,7 +14,7 @@ REPORTS = {
     "assayqc.plans.quality": ["activity_dedup", "error_count_code_mismatch", "orphan_instrument_activity",
                               "unknown_error_codes", "catalogue_conflicts", "site_name_collisions",
                               "instrument_registration_conflicts", "straddling_plates", "undated_activity",
-                              "late_rows_by_month"],
+                              "late_rows_by_month", "load_freshness"],
     "assayqc.plans.metrics": ["instrument_monthly_error_rate", "control_failure_rate", "excluded_test_share",
                               "patient_control_split", "country_month_cube", "error_rates_rollup",
                               "well_position_error_map", "top_error_codes_per_model", "error_code_month_trend",
