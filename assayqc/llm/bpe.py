@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import codecs
 import math
+import os
 from collections.abc import Iterable, Iterator
 from os.path import join
 
@@ -198,9 +199,12 @@ def encode_and_decode(docs: DataFrame, ranks_file: str, key: str = "doc_id", tex
     return map_texts(docs, key, text, "ids binary, decoded string", columns)
 
 
-def encoded_documents(spark: SparkSession, folder: str, tokenizers: str) -> DataFrame:
-    """Per document: number of tokens, and digests of the ids and of the text decoded from them."""
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: number of tokens, and digests of the ids and of the text decoded from them.
+
+    ``tokenizers`` is the folder of vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
     docs = spark.read.parquet(table_path(folder, "documents"))
-    return encode_and_decode(docs, join(tokenizers, "byte_bpe_50k.tiktoken")).select(
+    return encode_and_decode(docs, join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
