@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import functools
 import math
 import os
 from collections.abc import Iterable, Iterator
@@ -163,6 +164,12 @@ class TextEncoder:
         return b"".join([known(c) or self._chunk(c) for c in chunks(text)])
 
 
+@functools.cache
+def text_encoder(ranks_file: str) -> TextEncoder:
+    """One encoder for each worker process, so that later tasks find known states and chunks."""
+    return TextEncoder(read_ranks(ranks_file))
+
+
 class StreamingDecoder:
     """Turns ids into text as they come; bytes of an unfinished character wait for the next ids."""
 
@@ -188,7 +195,7 @@ def encode_and_decode(docs: DataFrame, ranks_file: str, key: str = "doc_id", tex
     A missing text counts as empty and has no ids. ``ranks_file`` must be readable on every executor.
     """
     def columns():
-        encoder = TextEncoder(read_ranks(ranks_file))
+        encoder = text_encoder(ranks_file)
 
         def convert(texts):
             ids = [encoder.encode(t.decode("utf-8", "replace")) if t else b"" for t in texts]

@@ -14,6 +14,7 @@ however many keys there are.
 
 from __future__ import annotations
 
+import functools
 import io
 import os
 from dataclasses import dataclass
@@ -94,6 +95,13 @@ class IdEncoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
+@functools.cache
+def _encoder(vocabulary: str, dtype: str) -> IdEncoder:
+    """One encoder for each worker process, so that later tasks find known chunks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return IdEncoder(vocabulary, dtype)
+
+
 @dataclass(frozen=True)
 class TokenStore:
     """Where a written store lies: names only, one per file."""
@@ -125,8 +133,7 @@ def write_token_ids(docs: DataFrame, folder: str, vocabulary: str, key: str = "d
     width = np.dtype(dtype).itemsize
 
     def write(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, at, number = IdEncoder(vocabulary, dtype), 0, TaskContext.get().partitionId()
+        encoder, at, number = _encoder(vocabulary, dtype), 0, TaskContext.get().partitionId()
         first = next(batches, None)
         if first is None:
             return
