@@ -1,7 +1,77 @@
-"""From raw documents to token ids."""
+"""From raw documents to token ids.
 
-STAGES = []
+Each stage reads what the one before it wrote and returns the rows that go on, with the columns of ``documents``;
+the last returns the encoded texts. Rows are told apart by ``doc_id``.
+"""
 
+from __future__ import annotations
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from assayqc.llm.bpe import encode_and_decode
+from assayqc.llm.decontaminate import find_contamination
+from assayqc.llm.quality import ACCEPT, held_out, score_quality
+from assayqc.llm.simhash import near_duplicates
+from assayqc.llm.suffixes import remove_repeats
+from assayqc.session import fresh_work_dir
+from assayqc.sources.tables import table_path
+
+
+def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    return docs.join(chosen.select(F.col("doc_id").alias("chosen")), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality classifier accepts; it learns from the labelled ones not held out."""
+    scores = score_quality(docs, spark.read.parquet(table_path(folder, "labels")), ~held_out())
+    return _only(docs, scores.where(F.col("score") >= ACCEPT))
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The document with the smallest id of each near-duplicate group; of repeated rows, one."""
+    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
+    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))).dropDuplicates(["doc_id"])
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, without the passages that occur more than once; a missing text becomes empty."""
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    kept = remove_repeats(docs.select(F.struct(*others).alias("row"), "text"), "row").withColumn(
+        "text", F.make_valid_utf8(F.col("kept").cast("string")))
+    made = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[made.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without any passage of a benchmark."""
+    found = find_contamination(docs, spark.read.parquet(table_path(folder, "benchmark")))
+    return _only(docs, found.where("n_hit = 0"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """doc_id, n_tokens, ids (little-endian unsigned 32-bit integers) and the text decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return encode_and_decode(docs, ranks).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
+
+
+STAGES = [
+    ("quality classifier", keep_good),
+    ("near-duplicate documents", keep_one_of_each_group),
+    ("repeated passages", cut_repeats),
+    ("benchmark decontamination", drop_contaminated),
+    ("byte-level BPE", encode),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the ``documents`` of a folder; each result is written below the shared folder and read again."""
+    docs, work = spark.read.parquet(table_path(sf_dir, "documents")), fresh_work_dir(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        path = f"{work}/{number}"
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
