@@ -231,6 +231,16 @@ def _list_windows(batches):
                 names=["anchor", "context", "low", "copies", "a", "b"])
 
 
+def _row_hashes():
+    return F.xxhash64("key", "text"), F.xxhash64("text")
+
+
+def _same_row():
+    """Joins texts to rows about them. All such joins deal the texts out alike, so Spark shuffles them only once."""
+    who, twin = _row_hashes()
+    return (who == F.col("who")) & (twin == F.col("twin"))
+
+
 def _repeated_runs(texts: DataFrame, listed: DataFrame) -> DataFrame:
     """(anchor, context, low, high): runs of windows, counted from the context's first, that occur again."""
     different = (listed.groupBy("anchor", "context")
@@ -240,11 +250,11 @@ def _repeated_runs(texts: DataFrame, listed: DataFrame) -> DataFrame:
     wanted = (different.join(again, F.expr("~anchor") == F.col("same"))
               .groupBy("e.who", "e.twin").agg(F.collect_list(F.struct(
                   "anchor", "context", "e.lead", "copies", "e.at", "e.n", "contexts")).alias("parts")))
-    cut = (texts.join(wanted, ["who", "twin"])
+    cut = (texts.join(wanted, _same_row())
            .select(F.explode(F.expr(
                f"transform(parts, p -> struct(p as p, substring(binary(text), p.at + 1, p.n + {LENGTH - 1}) as bytes))"))
                .alias("c"))
-           .select("c.p.anchor", "c.p.context", "c.p.lead", "c.p.copies", "c.bytes", "c.p.contexts")).checkpoint()
+           .select("c.p.anchor", "c.p.context", "c.p.lead", "c.p.copies", "c.bytes", "c.p.contexts"))
     few = F.col("contexts") <= ANCHOR_CONTEXTS
     sorted_runs = (cut.where(few).drop("contexts").repartition("anchor").sortWithinPartitions("anchor")
                    .mapInArrow(_sort_contexts, _RUNS))
@@ -287,9 +297,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     told apart by key and text, so repeated rows and missing keys are safe.
     """
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).select(
-        "key", "text", F.xxhash64("key", "text").alias("who"), F.xxhash64("text").alias("twin"))
-    listed = texts.select("who", "twin", "text").mapInArrow(
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    who, twin = _row_hashes()
+    listed = texts.select(who.alias("who"), twin.alias("twin"), "text").mapInArrow(
         _list_contexts, "who long, twin long, at int, n int, lead int, anchor long, context long").checkpoint()
     runs = _repeated_runs(texts, listed).select(F.expr("~anchor").alias("x"), F.expr("~context").alias("y"), "low", "high")
     spans = (listed.join(runs, (F.expr("~anchor") == F.col("x")) & (F.expr("~context") == F.col("y")))
@@ -298,7 +308,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                  (F.col("at") + F.col("high") + LENGTH - 1).alias("end"))).alias("spans")))
     out = StructType([texts.schema["key"], *StructType.fromDDL(
         "n_bytes long, spans array<struct<start: int, end: int>>, kept binary")])
-    return (texts.join(spans, ["who", "twin"], "left").select("key", "text", "spans")
+    return (texts.join(spans, _same_row(), "left").select("key", "text", "spans")
             .mapInArrow(_remove, out)
             .withColumnRenamed("key", key))
 
