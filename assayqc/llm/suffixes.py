@@ -189,7 +189,7 @@ def repeated_windows(texts: list[bytes], leads: np.ndarray, copies: np.ndarray)
 
 
 def _sort_contexts(batches):
-    """(anchor, context, low, high) for each run of repeated windows, from rows sorted by anchor."""
+    """(anchor, context, runs) for each context with repeated windows, from rows sorted by anchor."""
     held, size, last = [], 0, None
 
     def flush():
@@ -198,8 +198,9 @@ def _sort_contexts(batches):
         for anchor, context, marks in zip(anchors, ids, repeated_windows(texts, np.array(leads), np.array(copies)),
                                           strict=True):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], marks.astype(np.int8), [0]]))).tolist()
-            rows += [(anchor, context, *run) for run in zip(edges[::2], edges[1::2], strict=True)]
-        columns = zip(*rows, strict=True) if rows else ([], [], [], [])
+            if edges:
+                rows.append((anchor, context, [{"low": a, "high": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]))
+        columns = zip(*rows, strict=True) if rows else ([], [], [])
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _RUN.values(), strict=True)],
                                           names=list(_RUN))
 
@@ -214,8 +215,9 @@ def _sort_contexts(batches):
         yield flush()
 
 
-_RUN = {"anchor": pa.int64(), "context": pa.int64(), "low": pa.int32(), "high": pa.int32()}
-_RUNS = "anchor long, context long, low int, high int"
+_RUN = {"anchor": pa.int64(), "context": pa.int64(),
+        "runs": pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))}
+_RUNS = "anchor long, context long, runs array<struct<low: int, high: int>>"
 
 
 def _list_windows(batches):
@@ -242,7 +244,7 @@ def _same_row():
 
 
 def _repeated_runs(texts: DataFrame, listed: DataFrame) -> DataFrame:
-    """(anchor, context, low, high): runs of windows, counted from the context's first, that occur again."""
+    """(anchor, context, runs): each run of windows, counted from the context's first, that occur again."""
     different = (listed.groupBy("anchor", "context")
                  .agg(F.count("*").alias("copies"), F.min(F.struct("who", "twin", "at", "n", "lead")).alias("e")))
     again = (different.groupBy(F.expr("~anchor").alias("same"))
@@ -263,7 +265,11 @@ def _repeated_runs(texts: DataFrame, listed: DataFrame) -> DataFrame:
     twice = (single.groupBy(F.expr("~a").alias("x"), F.expr("~b").alias("y")).agg(F.sum("copies").alias("total"))
              .where("total > 1"))
     single_runs = (single.join(twice, (F.expr("~a") == F.col("x")) & (F.expr("~b") == F.col("y")))
-                   .select("anchor", "context", "low", (F.col("low") + 1).alias("high")))
+                   .groupBy("anchor", "context").agg(F.collect_set("low").alias("at"))
+                   .withColumn("after", F.transform("at", lambda x: x + 1))
+                   .withColumn("low", F.array_sort(F.array_except("at", "after")))
+                   .withColumn("high", F.array_sort(F.array_except("after", "at")))
+                   .select("anchor", "context", F.arrays_zip("low", "high").alias("runs")))
     return sorted_runs.unionByName(single_runs)
 
 
@@ -301,11 +307,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     who, twin = _row_hashes()
     listed = texts.select(who.alias("who"), twin.alias("twin"), "text").mapInArrow(
         _list_contexts, "who long, twin long, at int, n int, lead int, anchor long, context long").checkpoint()
-    runs = _repeated_runs(texts, listed).select(F.expr("~anchor").alias("x"), F.expr("~context").alias("y"), "low", "high")
+    runs = _repeated_runs(texts, listed).select(F.expr("~anchor").alias("x"), F.expr("~context").alias("y"), "runs")
     spans = (listed.join(runs, (F.expr("~anchor") == F.col("x")) & (F.expr("~context") == F.col("y")))
-             .groupBy("who", "twin").agg(F.collect_list(F.struct(
-                 (F.col("at") + F.col("low")).alias("start"),
-                 (F.col("at") + F.col("high") + LENGTH - 1).alias("end"))).alias("spans")))
+             .select("who", "twin", F.expr(
+                 f"transform(runs, r -> struct(at + r.low as start, at + r.high + {LENGTH - 1} as end))").alias("found"))
+             .groupBy("who", "twin").agg(F.flatten(F.collect_list("found")).alias("spans")))
     out = StructType([texts.schema["key"], *StructType.fromDDL(
         "n_bytes long, spans array<struct<start: int, end: int>>, kept binary")])
     return (texts.join(spans, _same_row(), "left").select("key", "text", "spans")
