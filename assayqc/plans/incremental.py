@@ -162,32 +162,31 @@ class MonthlyRatesState:
 # ---------------------------------------------------------------- code-list report, continued
 
 def _progress(names: list[str]) -> tuple[int, int]:
-    """(highest log position, highest id) reported so far, from the part names."""
+    """(latest batch, highest id) reported so far, from the part names."""
     if not names:
         return -1, 0
     last = max(names, key=lambda n: tuple(int(x) for x in n.split("_")))
-    seq, ident = last.split("_")
-    return int(seq), int(ident)
+    batch, ident = last.split("_")
+    return int(batch), int(ident)
 
 
 def append_code_list_errors(spark: SparkSession, target: str, tests: DataFrame, instruments: DataFrame,
-                            error_types: DataFrame, sites: DataFrame) -> int:
-    """Expand tests beyond the last reported log position and append them, ids continuing.
-
-    Batches must arrive in log order (consecutive log_seq ranges). Tests at
-    or below the reported high-water mark are skipped, so applying a range
-    twice changes nothing. Each part is named after its high-water mark and
-    last id, which is all the state there is. Returns the rows appended.
+                            error_types: DataFrame, sites: DataFrame, batch: int) -> int:
+    """Expand the tests of a batch and append them, ids continuing.
+
+    Batches arrive in log order and are numbered upwards; copies of one log
+    position may lie on both sides of a cut. A batch up to the last reported
+    one is skipped, so applying it twice changes nothing. Each part is named
+    after its batch and last id, which is all the state there is. Returns the
+    number of ids given.
     """
     target = target.rstrip("/")
-    high, last_id = _progress(part_names(spark, target))
-    new = tests.where(F.col("log_seq") > F.lit(high))
-    top = new.agg(F.max("log_seq")).first()[0]
-    if top is None:
+    done, last_id = _progress(part_names(spark, target))
+    if batch <= done or tests.isEmpty():
         return 0
-    ids = int(matched_tests(new, instruments).agg(F.sum("ids")).first()[0] or 0)
-    report = code_list_errors(new, instruments, error_types, sites, first_id=last_id + 1)
-    append_part(spark, target, f"{int(top):020d}_{last_id + ids:020d}", report)
+    ids = int(matched_tests(tests, instruments).agg(F.sum("ids")).first()[0] or 0)
+    report = code_list_errors(tests, instruments, error_types, sites, first_id=last_id + 1)
+    append_part(spark, target, f"{batch:020d}_{last_id + ids:020d}", report)
     return ids
 
 

@@ -254,31 +254,31 @@ def combined_error_rates(plate: DataFrame, lists: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- registrations graph
 
-def instrument_site_components(spark: SparkSession, instruments: DataFrame, max_iterations: int = 100) -> DataFrame:
+def instrument_site_components(spark: SparkSession, instruments: DataFrame) -> DataFrame:
     """Clusters of instruments and sites linked by registrations.
 
     The graph has a node per instrument and per site and an edge per
-    registration. Components are found by min-label propagation: each site
-    starts labelled with its own id; instruments take the smallest label of
-    their sites and sites the smallest label of their instruments, until no
-    label changes (at most the component diameter in rounds). Each round is
-    a pair of aggregations on the edge list, checkpointed so lineage stays
-    short; only a count of changed labels reaches the driver.
+    registration. Instruments take the smallest label of their sites and sites
+    the smallest label of their instruments. A label is itself a site, so each
+    round also follows it to that site's label, which halves long chains. It
+    runs until no label changes; each round is checkpointed, and only a count
+    of changed labels reaches the driver.
     """
     checkpoint_root(spark)
     edges = (instruments.where(F.col("instrument_id").isNotNull() & F.col("supplier_site_id").isNotNull())
              .select("instrument_id", "supplier_site_id").distinct()).checkpoint()
     labels = edges.groupBy("instrument_id").agg(F.min("supplier_site_id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        site_labels = (edges.join(labels, "instrument_id")
-                       .groupBy("supplier_site_id").agg(F.min("label").alias("label")))
-        new = (edges.join(site_labels, "supplier_site_id")
-               .groupBy("instrument_id").agg(F.min("label").alias("label"))).checkpoint()
+    changed = 1
+    while changed:
+        sites = (edges.join(labels, "instrument_id")
+                 .groupBy("supplier_site_id").agg(F.min("label").alias("label")).checkpoint())
+        nearest = (edges.join(sites, "supplier_site_id")
+                   .groupBy("instrument_id").agg(F.min("label").alias("near")))
+        new = (nearest.join(sites, F.col("near") == F.col("supplier_site_id"))
+               .select("instrument_id", F.least("near", "label").alias("label"))).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "instrument_id").where(
             F.col("label") != F.col("old")).count()
         labels = new
-        if changed == 0:
-            break
     members = edges.join(labels, "instrument_id")
     sizes = members.groupBy("label").agg(F.count_distinct("instrument_id").alias("component_instruments"),
                                          F.count_distinct("supplier_site_id").alias("component_sites"))

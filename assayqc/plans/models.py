@@ -32,9 +32,7 @@ SPIKE_Z = 3.0
 MIN_SPIKE_ERRORS = 3
 # Clustering and community parameters.
 DEFAULT_CLUSTERS = 6
-MIN_PAIR_TESTS = 5
 MIN_JACCARD = 0.05
-MAX_ROUNDS = 20
 SEED = 7
 # Share of plates held out to measure the risk model (by a hash of the plate id).
 HOLDOUT_SHARE = 0.2
@@ -56,23 +54,25 @@ def error_rate_forecast(activity: DataFrame, instruments: DataFrame, sites: Data
     The trend is fitted per group in closed form from five sums (n, sum t,
     sum y, sum t^2, sum t*y, with t the month number), so the fit is one
     aggregation. A group with one month forecasts its last value. Forecasts
-    are clipped to 0..100.
+    are clipped to 0..100. Every group is forecast for the same month, the one
+    after the latest in the log, however long ago its own last month was.
     """
+    latest = F.lit(dated(activity).agg(F.max("month")).first()[0]).cast("date")
     rates = monthly_model_site_rates(activity, instruments, sites).withColumn(
         "t", (F.year("month") * 12 + F.month("month")).cast("double"))
     keys = ["instrument_model", "supplier_site_name"]
     sums = rates.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("history_months"), F.sum("t").alias("st"), F.sum("percentage").alias("sy"),
         F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("percentage")).alias("sty"),
-        F.max("month").alias("last_month"), F.max_by("percentage", "month").alias("last_percentage"))
+        F.max_by("percentage", "month").alias("last_percentage"))
     n = F.col("history_months")
     den = n * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(den != 0, (n * F.col("sty") - F.col("st") * F.col("sy")) / den).otherwise(F.lit(0.0))
     fitted = sums.withColumn("slope", slope).withColumn(
         "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / n)
-    next_t = (F.year("last_month") * 12 + F.month("last_month") + 1).cast("double")
+    next_t = (F.year(latest) * 12 + F.month(latest) + 1).cast("double")
     forecast = F.when(n >= 2, F.col("intercept") + F.col("slope") * next_t).otherwise(F.col("last_percentage"))
-    return fitted.select(*keys, F.add_months("last_month", 1).alias("forecast_month"), "history_months",
+    return fitted.select(*keys, F.add_months(latest, 1).alias("forecast_month"), "history_months",
                          "last_percentage", "slope",
                          F.least(F.lit(100.0), F.greatest(F.lit(0.0), forecast)).alias("forecast_percentage"))
 
@@ -106,7 +106,7 @@ def error_spike_detection(activity: DataFrame, baseline_days: int = BASELINE_DAY
 # ---------------------------------------------------------------- plate risk model
 
 def plate_features(activity: DataFrame, instruments: DataFrame, sites: DataFrame, test_types: DataFrame) -> DataFrame:
-    """One row per dated plate: its size, features of its first row and whether any well logged an error."""
+    """One row per plate: its size, features of its first row and whether any well logged an error."""
     rows = activity.select(plate_id().alias("plate_id"), "log_seq", "instrument_id", "test_type_id",
                            test_day().alias("day"), (F.col("error_count") > 0).alias("hit"))
     plates = rows.groupBy("plate_id").agg(
@@ -115,7 +115,6 @@ def plate_features(activity: DataFrame, instruments: DataFrame, sites: DataFrame
         F.min_by("day", "log_seq").alias("day"),
         F.count_distinct("log_seq").alias("wells"),
         F.max(F.coalesce(F.col("hit"), F.lit(False)).cast("int")).cast("double").alias("label"))
-    plates = plates.where(F.col("day").isNotNull())
     # One registration per instrument (the first model and site in stored order) keeps one row per plate.
     first_reg = (instruments.withColumn("__rn", F.row_number().over(
         Window.partitionBy("instrument_id").orderBy("stored_pos"))).where("__rn = 1").drop("__rn"))
@@ -124,7 +123,8 @@ def plate_features(activity: DataFrame, instruments: DataFrame, sites: DataFrame
     return plates.select(
         "plate_id", "label", *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in
                                ("instrument_id", "instrument_model", "supplier_site_name", "test_type_psm")],
-        F.month("day").cast("string").alias("month_of_year"), F.dayofweek("day").cast("string").alias("weekday"),
+        *[F.coalesce(part("day").cast("string"), F.lit("unknown")).alias(name)
+          for name, part in (("month_of_year", F.month), ("weekday", F.dayofweek))],
         F.log1p("wells").alias("log_wells"))
 
 
@@ -184,14 +184,14 @@ def instrument_error_profile_clusters(activity: DataFrame, k: int = DEFAULT_CLUS
 
 # ---------------------------------------------------------------- code communities
 
-def code_edges(activity: DataFrame, min_tests: int = MIN_PAIR_TESTS, min_jaccard: float = MIN_JACCARD) -> DataFrame:
+def code_edges(activity: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """Co-occurrence edges weighted by Jaccard similarity of the codes' test sets.
 
     Jaccard = tests with both / tests with either; edges under ``min_jaccard``
-    or seen in fewer than ``min_tests`` tests are dropped, so a code that
-    appears everywhere does not glue every community together.
+    are dropped, so a code that appears everywhere does not glue every
+    community together.
     """
-    pairs = code_cooccurrence(activity).where(F.col("tests") >= min_tests)
+    pairs = code_cooccurrence(activity)
     per_code = (activity.select("log_seq", F.explode(trimmed_codes()).alias("code")).distinct()
                 .groupBy("code").agg(F.count(F.lit(1)).alias("n")))
     a = per_code.select(F.col("code").alias("code_a"), F.col("n").alias("na"))
@@ -201,40 +201,45 @@ def code_edges(activity: DataFrame, min_tests: int = MIN_PAIR_TESTS, min_jaccard
     return weighted.where(F.col("w") >= min_jaccard).select("code_a", "code_b", "tests", "w")
 
 
-def error_code_communities(activity: DataFrame, min_tests: int = MIN_PAIR_TESTS, min_jaccard: float = MIN_JACCARD,
-                           max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def settle_communities(codes: list[str], edges: list[tuple[str, str, float]]) -> dict[str, str]:
+    """Label of each code by label propagation that ends by itself.
+
+    One code after the other changes to the label with the greatest edge
+    weight among its neighbours (ties to the smaller label), if that outweighs
+    the neighbours it shares a label with. So the weight of edges within
+    communities only grows. Weights are counted in billionths, which makes
+    sums exact.
+    """
+    near: dict[str, dict[str, int]] = {c: {} for c in codes}
+    for a, b, w in edges:
+        near[a][b] = near[b][a] = round(w * 1e9)
+    labels, moved = {c: c for c in codes}, True
+    while moved:
+        moved = False
+        for code in sorted(codes):
+            votes = {labels[code]: 0}
+            for other, w in near[code].items():
+                votes[labels[other]] = votes.get(labels[other], 0) + w
+            best = min(votes, key=lambda label: (-votes[label], label))
+            if votes[best] > votes[labels[code]]:
+                labels[code], moved = best, True
+    return labels
+
+
+def error_code_communities(activity: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """Communities of codes that fail together, by label propagation on the co-occurrence graph.
 
-    Edges join codes appearing together in at least ``min_tests`` tests,
-    weighted by Jaccard similarity (:func:`code_edges`). Codes without a
-    strong enough edge form their own community. Every code starts as its own label; each round
-    every code takes the label with the greatest total edge weight among its
-    neighbours and itself (its own label weighing as much as its strongest
-    edge), ties to the smaller label, until no label changes or
-    ``max_rounds``. Rounds are joins and aggregations on the edge list,
-    checkpointed; only a change count reaches the driver.
+    Edges join codes that appear in the same tests, weighted by Jaccard
+    similarity (:func:`code_edges`). Codes without a strong enough edge form
+    their own community. Counting pairs is the large part and runs on Spark;
+    the graph has a node per error code, so its size is that of the suppliers'
+    catalogues however long the log is, and :func:`settle_communities` labels
+    it in place.
     """
-    checkpoint_root(activity.sparkSession)
-    pairs = code_edges(activity, min_tests, min_jaccard)
-    edges = (pairs.select(F.col("code_a").alias("src"), F.col("code_b").alias("dst"), "w")
-             .unionByName(pairs.select(F.col("code_b").alias("src"), F.col("code_a").alias("dst"), "w"))
-             ).checkpoint()
-    nodes = activity.select(F.explode(trimmed_codes()).alias("code")).distinct()
-    self_weight = nodes.join(edges.groupBy(F.col("src").alias("code")).agg(F.max("w").alias("w")), "code", "left") \
-        .select("code", F.coalesce("w", F.lit(1.0)).alias("w"))
-    labels = nodes.withColumn("label", F.col("code")).checkpoint()
-    for _ in range(max_rounds):
-        votes = (edges.join(labels.withColumnRenamed("code", "dst"), "dst")
-                 .select(F.col("src").alias("code"), "label", "w")
-                 .unionByName(labels.join(self_weight, "code").select("code", "label", "w"))
-                 .groupBy("code", "label").agg(F.sum("w").alias("w")))
-        ranked = votes.withColumn("__r", F.row_number().over(
-            Window.partitionBy("code").orderBy(F.col("w").desc(), F.col("label"))))
-        new = ranked.where("__r = 1").select("code", "label").checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "code").where("label != old").count()
-        labels = new
-        if changed == 0:
-            break
+    codes = [r[0] for r in activity.select(F.explode(trimmed_codes())).distinct().collect()]
+    edges = [tuple(r) for r in code_edges(activity, min_jaccard).select("code_a", "code_b", "w").collect()]
+    labels = activity.sparkSession.createDataFrame(
+        sorted(settle_communities(codes, edges).items()), "code string, label string")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(F.col("code").alias("error_type_id"),
                                               F.col("label").alias("community"), "community_size")

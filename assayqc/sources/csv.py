@@ -14,6 +14,7 @@ leading and trailing blanks kept.
 from __future__ import annotations
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from assayqc.sources import fs
 
 # nullValue "NA": a quoted empty field stays empty text, while NA and an unquoted empty field are missing
 # (with the default empty nullValue Spark would read "" as missing too).
-READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "false", "mode": "PERMISSIVE",
+READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE",
                 "inferSchema": "false", "nullValue": "NA"}
 WRITE_OPTIONS = {"header": "true", "escape": '"', "nullValue": "NA", "emptyValue": '""',
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -89,7 +90,7 @@ def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
         heads = _first_lines_by_scan(spark, path)
     groups: dict[str, list[str]] = {}
     for row in heads:
-        groups.setdefault(row["header"], []).append(row["file"])
+        groups.setdefault(row["header"], []).append(unquote(row["file"]))
     return groups
 
 
@@ -121,7 +122,7 @@ def read_csv_text(spark: SparkSession, path: str, empty_as_missing: bool = True,
         if c == "stored_pos":
             cleaned.append(F.col(c))
             continue
-        v = F.col(f"`{c}`")
+        v = F.trim(F.col(f"`{c}`")) if trim else F.col(f"`{c}`")  # blanks inside quotes too
         missing = v.isin(*MISSING_MARKERS)
         if empty_as_missing:
             missing = missing | (v == F.lit(""))
@@ -166,5 +167,10 @@ def load_csv_table(spark: SparkSession, path: str, table: str, columns=None, sto
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header to ``path``, replacing earlier output there."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as CSV with a header to ``path``, replacing earlier output there.
+
+    Times are written as their plain text, such as ``2021-02-24 17:26:59``.
+    """
+    times = {f.name: F.col(f"`{f.name}`").cast("string") for f in df.schema.fields
+             if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))}
+    df.withColumns(times).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)

@@ -163,7 +163,7 @@ def code_list_errors_stream(spark: SparkSession, stream: DataFrame, target: str,
                             once: bool = True) -> StreamingQuery:
     """Append the code-list report rows of arriving tests, ids continuing across batches."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_code_list_errors(spark, target, batch, instruments, error_types, sites)
+        append_code_list_errors(spark, target, batch, instruments, error_types, sites, batch_id)
     return _start(stream, checkpoint, once, foreachBatch=apply)
 
 

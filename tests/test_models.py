@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
+from assayqc.functions.columns import plate_id
 from assayqc.plans import metrics, models
 from assayqc.sources.tables import read_table
 from tests.conftest import folder
@@ -26,11 +27,12 @@ def test_forecast_matches_least_squares(spark):
     got = {(r["instrument_model"], r["supplier_site_name"]): r for r in
            models.error_rate_forecast(plate, master, site).collect()}
     assert set(got) == set(history)
+    upcoming = max(t for points in history.values() for t, _ in points) + 1
     for key, points in history.items():
         points.sort()
         t = np.array([p[0] for p in points], dtype=float)
         y = np.array([p[1] for p in points])
-        expected = np.polyval(np.polyfit(t, y, 1), t[-1] + 1) if len(points) > 1 else y[-1]
+        expected = np.polyval(np.polyfit(t, y, 1), upcoming) if len(points) > 1 else y[-1]
         assert got[key]["forecast_percentage"] == pytest.approx(min(100.0, max(0.0, expected)), abs=1e-6)
 
 
@@ -73,32 +75,42 @@ def test_clusters_cover_every_erroring_instrument(spark):
     assert {r["cluster"] for r in rows} <= set(range(models.DEFAULT_CLUSTERS))
 
 
-def _propagate(nodes, edges, rounds):
-    labels = {n: n for n in nodes}
-    neighbours = defaultdict(list)
+def _assert_stable(labels, edges):
+    """No code has more weight with another community than with its own."""
+    votes = defaultdict(lambda: defaultdict(int))
     for a, b, w in edges:
-        neighbours[a].append((b, w))
-        neighbours[b].append((a, w))
-    own = {n: max([w for _, w in neighbours[n]], default=1.0) for n in nodes}
-    for _ in range(rounds):
-        new = {}
-        for n in nodes:
-            votes = defaultdict(float)
-            votes[labels[n]] += own[n]
-            for m, w in neighbours[n]:
-                votes[labels[m]] += w
-            new[n] = min(votes, key=lambda lab: (-votes[lab], lab))
-        if new == labels:
-            break
-        labels = new
-    return labels
-
-
-def test_communities_match_direct_propagation(spark):
+        votes[a][labels[b]] += round(w * 1e9)
+        votes[b][labels[a]] += round(w * 1e9)
+    assert all(max(v.values()) == v[labels[code]] for code, v in votes.items())
+
+
+def test_communities_are_stable(spark):
     (lists,) = _tables(spark, "list_activity", tables=folder("sf0.01"))
     edges = [(r["code_a"], r["code_b"], r["w"]) for r in models.code_edges(lists).collect()]
     nodes = {r[0] for r in lists.selectExpr("explode(array_distinct(filter(transform(split(error_code_list, ',', -1), "
                                             "x -> trim(x)), x -> length(x) > 0)))").distinct().collect()}
-    expected = _propagate(sorted(nodes), edges, models.MAX_ROUNDS)
     got = {r["error_type_id"]: r["community"] for r in models.error_code_communities(lists).collect()}
-    assert got == expected
+    assert set(got) == nodes
+    _assert_stable(got, edges)
+
+
+def test_communities_settle_where_labels_could_swing():
+    edges = [("0", "1", 1.0), ("0", "2", .25), ("0", "4", .25), ("0", "5", .5), ("1", "3", 1.0), ("1", "4", 1.0),
+             ("1", "6", 1.0), ("2", "5", .5), ("2", "6", 1.0), ("3", "5", .5), ("4", "5", .75)]
+    _assert_stable(models.settle_communities([str(i) for i in range(7)], edges), edges)
+
+
+def test_every_plate_is_scored_and_every_forecast_is_for_next_month(spark):
+    plate, instruments, sites, kinds = _tables(spark, "plate_activity", "instrument_master", "site", "test_type",
+                                               tables=folder("sf0.01"))
+    plates = plate.select(plate_id()).distinct().count()
+    assert models.plate_features(plate, instruments, sites, kinds).select("plate_id").distinct().count() == plates
+    months = {r.forecast_month.isoformat() for r in models.error_rate_forecast(plate, instruments, sites).collect()}
+    assert months == {"2025-01-01"}
+
+
+def test_a_chain_of_instruments_is_one_component(spark):
+    rows = [(f"I{i:03d}", f"S{(i * 7 + k * 7) % 2107:04d}") for i in range(300) for k in (0, 1)]
+    frame = spark.createDataFrame(rows, "instrument_id string, supplier_site_id string")
+    got = metrics.instrument_site_components(spark, frame).collect()
+    assert len(got) == 300 and {r.component_instruments for r in got} == {300}
