@@ -33,7 +33,7 @@ from assayqc.sources.tables import table_path
 
 # Keys per index file: some 6 MB, built and loaded by one task.
 INDEX_KEYS = 250_000
-MAX_CHUNKS = 300_000
+MAX_CHUNKS = 600_000
 
 
 class PerfectHash:
@@ -74,13 +74,20 @@ class PerfectHash:
 
 
 class IdEncoder:
-    """Encodes texts with the tokenizers library; repeated chunks are looked up."""
+    """Encodes texts with the tokenizers library; repeated chunks are looked up.
+
+    New chunks whose only blank is their first character are encoded together as one text, whose ids are then cut
+    before each token that starts with a blank.
+    """
 
     def __init__(self, vocabulary: str, dtype: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.dtype = dtype
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.blank = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # a blank, byte-level
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [chunks(t) for t in texts]
@@ -88,12 +95,20 @@ class IdEncoder:
         if len(self.known) + len(missing) > MAX_CHUNKS:
             self.known.clear()
             missing = list({c for p in parts for c in p})
-        for i in range(0, len(missing), 10_000):
-            part = missing[i:i + 10_000]
-            made = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update(zip(part, [np.array(e.ids, self.dtype).tobytes() for e in made], strict=True))
+        joined = [c for c in missing if c.rfind(" ") == 0]
+        for i in range(0, len(joined), 10_000):
+            part = joined[i:i + 10_000]
+            ids, = self._ids(["".join(part)])
+            cuts = np.flatnonzero(self.blank[ids]) * ids.itemsize
+            data = ids.tobytes()
+            self.known.update(zip(part, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)])), strict=True))
+        alone = [c for c in missing if c.rfind(" ") != 0]
+        self.known.update(zip(alone, [ids.tobytes() for ids in self._ids(alone)], strict=True))
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 @functools.cache
 def _encoder(vocabulary: str, dtype: str) -> IdEncoder:
