@@ -76,15 +76,17 @@ def country_month_cube(activity: DataFrame) -> DataFrame:
     """Wells and error wells for all eight groupings of country, assay and month.
 
     Each log position falls in exactly one finest group, so the wells are
-    deduplicated once and the cube then sums plain counts at every level.
+    deduplicated and counted once, and the cube then sums those few counts.
     """
     rows = activity.select("country_code", "test_type_id", month_start(test_day()).alias("month"), "log_seq",
                            _hit().alias("hit"))
     per_well = rows.groupBy("country_code", "test_type_id", "month", "log_seq").agg(
         F.max(F.coalesce("hit", F.lit(False)).cast("int")).alias("hit"))
-    return (per_well.cube("country_code", "test_type_id", "month")
-            .agg(F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("wells"),
-                 F.sum("hit").cast("bigint").alias("error_wells")))
+    finest = per_well.groupBy("country_code", "test_type_id", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("hit").alias("hits"))
+    return (finest.cube("country_code", "test_type_id", "month")
+            .agg(F.grouping_id().cast("int").alias("grouping_id"), F.sum("n").alias("wells"),
+                 F.sum("hits").alias("error_wells")))
 
 
 def error_rates_rollup(activity: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from assayqc.functions.columns import plate_id, test_day, trimmed_codes
 from assayqc.operators.counting import count_wells
 from assayqc.operators.joins import lookup_join
+from assayqc.operators.ordering import first_per_key
 from assayqc.plans.code_list import code_cooccurrence
 from assayqc.plans.metrics import daily_instrument_series, dated
 from assayqc.plans.plate import attach_site_names, enrich_instruments
@@ -116,9 +117,8 @@ def plate_features(activity: DataFrame, instruments: DataFrame, sites: DataFrame
         F.count_distinct("log_seq").alias("wells"),
         F.max(F.coalesce(F.col("hit"), F.lit(False)).cast("int")).cast("double").alias("label"))
     # One registration per instrument (the first model and site in stored order) keeps one row per plate.
-    first_reg = (instruments.withColumn("__rn", F.row_number().over(
-        Window.partitionBy("instrument_id").orderBy("stored_pos"))).where("__rn = 1").drop("__rn"))
-    plates = attach_site_names(enrich_instruments(plates, first_reg), sites.dropDuplicates(["supplier_site_id"]))
+    plates = attach_site_names(enrich_instruments(plates, first_per_key(instruments, "instrument_id", "stored_pos")),
+                               first_per_key(sites, "supplier_site_id", "stored_pos"))
     plates = lookup_join(plates, test_types.select("test_type_id", "test_type_psm"), "test_type_id")
     return plates.select(
         "plate_id", "label", *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in
@@ -138,11 +138,12 @@ def plate_error_risk_model(activity: DataFrame, instruments: DataFrame, sites: D
     chosen by a hash of the plate id, is held out. Returns every plate with
     its split, label and predicted error probability.
     """
+    checkpoint_root(activity.sparkSession)
     feats = plate_features(activity, instruments, sites, test_types).withColumn(
         "split", F.when((F.abs(F.xxhash64("plate_id")) % 1000) < int(HOLDOUT_SHARE * 1000), F.lit("test"))
-        .otherwise(F.lit("train")))
+        .otherwise(F.lit("train"))).checkpoint()
     cats = ["instrument_id", "instrument_model", "supplier_site_name", "test_type_psm", "month_of_year", "weekday"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["log_wells"], outputCol="features"))
@@ -163,7 +164,8 @@ def instrument_error_profile_clusters(activity: DataFrame, k: int = DEFAULT_CLUS
     instrument's cluster, error wells and most frequent code.
     """
     hits = activity.where((F.col("error_count") > 0) & F.col("error_type_id").isNotNull())
-    counts = count_wells(hits, ["instrument_id", "error_type_id"], total="n")
+    checkpoint_root(activity.sparkSession)
+    counts = count_wells(hits, ["instrument_id", "error_type_id"], total="n").checkpoint()
     codes = counts.select("error_type_id").distinct()
     code_index = codes.select("error_type_id", (F.row_number().over(Window.orderBy("error_type_id")) - 1)
                               .alias("code_ix"))

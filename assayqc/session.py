@@ -67,11 +67,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     incremental targets) write below this folder, never to a machine-local
     temporary directory. It must be set by the deployment (or by a test).
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if current:  # setting it again would nest a new folder in it
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:

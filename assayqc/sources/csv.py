@@ -16,6 +16,8 @@ from __future__ import annotations
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,21 +46,31 @@ def table_location(spark: SparkSession, folder: str, name: str) -> str:
 HEADER_READ_BYTES = 1 << 16
 
 
-def _first_lines_by_scan(spark: SparkSession, path: str) -> list:
-    """Fallback for stores Arrow cannot open: the first line of each file's first split, read by Spark."""
+def _arrow_reads(file: str) -> bool:
+    """Whether Arrow knows the store of a file; some, such as viewfs, only Spark does."""
+    try:
+        arrow_fs.FileSystem.from_uri(file)
+    except (pa.ArrowInvalid, OSError):
+        return False
+    return True
+
+
+def _first_lines_by_scan(spark: SparkSession, path: str) -> DataFrame:
+    """(file, header) for stores Arrow cannot open: the first line of each file's first split, read by Spark."""
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"), "value")
     return (lines.where(F.col("block") == 0).groupBy("file")
-            .agg(F.min_by("value", "pos").alias("header")).collect())
+            .agg(F.min_by("value", "pos").alias("header")))
 
 
 def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Header line of every CSV file under ``path``, grouped: {header: [files]}.
+    """Header lines of the CSV files under ``path``, with what to read for each: {header: [paths]}.
 
     Files are listed from Spark's file index (no data read); their first lines
-    are read in parallel tasks, only a few kilobytes per file. Only file names
-    and header lines reach the driver.
+    are read in parallel tasks, only a few kilobytes per file. Where all files
+    share one header, ``path`` itself stands for them; only files of different
+    headers are named one by one.
     """
     # Defined here so Spark ships the function itself to the tasks.
     def first_lines(batches, read_bytes=HEADER_READ_BYTES):
@@ -84,12 +96,15 @@ def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     if not files:
         return {}
     names = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 256))
-    try:
-        heads = names.mapInPandas(first_lines, "file string, header string").collect()
-    except Exception:
+    if _arrow_reads(files[0]):
+        heads = names.mapInPandas(first_lines, "file string, header string")
+    else:
         heads = _first_lines_by_scan(spark, path)
+    headers = [row["header"] for row in heads.select("header").distinct().collect()]
+    if len(headers) == 1:
+        return {headers[0]: [path]}
     groups: dict[str, list[str]] = {}
-    for row in heads:
+    for row in heads.collect():
         groups.setdefault(row["header"], []).append(unquote(row["file"]))
     return groups
 
