@@ -24,7 +24,7 @@ _WORD_BYTES = bytes(
 BATCH_ROWS = 1000
 
 _CHUNK = re.compile(r"(?= \S)")
-_PLAIN = re.compile(r" (?:\s|$)")
+_WIDE_BLANK = re.compile(r" (?:\s|$)")
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -32,13 +32,18 @@ def words(text: bytes | None) -> list[bytes]:
     return text.translate(_WORD_BYTES).split() if text else []
 
 
+def blanks_apart(text: str) -> bool:
+    """Whether a visible character follows every blank."""
+    return not _WIDE_BLANK.search(text)
+
+
 def chunks(text: str) -> list[str]:
     """Split a text before each blank that a visible character follows; joined, the chunks are the text.
 
     Byte-level tokenizers never merge across these places, so chunks can be encoded one by one, and repeated
     ones looked up.
     """
-    if _PLAIN.search(text):
+    if not blanks_apart(text):
         return [c for c in _CHUNK.split(text) if c]
     first, *rest = text.split(" ")
     return [first, *[" " + c for c in rest]] if first else [" " + c for c in rest]

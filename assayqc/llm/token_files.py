@@ -17,23 +17,39 @@ from __future__ import annotations
 import functools
 import io
 import os
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from assayqc.llm.files import new_file, open_file
-from assayqc.llm.texts import BATCH_ROWS, chunks
+from assayqc.llm.texts import BATCH_ROWS, blanks_apart, chunks
 from assayqc.session import fresh_work_dir
 from assayqc.sources.tables import table_path
 
 # Keys per index file: some 6 MB, built and loaded by one task.
 INDEX_KEYS = 250_000
-MAX_CHUNKS = 600_000
+
+# Words, and pieces of words, whose ids a worker process remembers, some 100 MB each, and the length up to which it does.
+MAX_KNOWN = 500_000
+LONGEST_KNOWN = 40
+
+# The split pattern of byte-level vocabularies, and the characters on whose classes all versions of Unicode agree.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_LATIN = re.compile("[\t\n\r -~\u00a1-\u00ff]*")
+
+# Byte-level vocabularies write a byte as its Latin-1 character if that is visible, others as characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 255 and b != 173)]
+_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+_BLANK = chr(_BYTE_SYMBOLS[ord(" ")])
 
 
 class PerfectHash:
@@ -73,46 +89,68 @@ class PerfectHash:
         return found
 
 
+class _Known(dict):
+    """Ids of short strings, encoded when first asked for, each with ``before`` in front of it."""
+
+    def __init__(self, encode: Callable[[str], bytes], before: str = ""):
+        self.encode, self.before = encode, before
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encode(self.before + text)
+        if len(text) <= LONGEST_KNOWN:
+            self[text] = ids
+        return ids
+
+
 class IdEncoder:
-    """Encodes texts with the tokenizers library; repeated chunks are looked up.
+    """Encodes texts with the tokenizers library; repeated words are looked up.
 
-    New chunks whose only blank is their first character are encoded together as one text, whose ids are then cut
-    before each token that starts with a blank.
+    Byte-level vocabularies never merge across a blank before a word. A new word of Latin letters and ASCII signs is
+    split by the vocabulary's pattern here and its pieces go straight to the merges, which saves the library most of
+    its work on a text. All else, and every text under another kind of vocabulary, takes the library's whole way.
     """
 
     def __init__(self, vocabulary: str, dtype: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.dtype = dtype
-        self.known: dict[str, bytes] = {}
-        vocabulary = self.tokenizer.get_vocab()
-        self.blank = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.blank[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True  # a blank, byte-level
+        split = self.tokenizer.pre_tokenizer
+        self.by_word = (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+                        and self.tokenizer.normalizer is None)
+        self.merge = self.tokenizer.model.tokenize
+        self.codes = [i.to_bytes(np.dtype(dtype).itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.after_blank, self.alone, self.pieces = _Known(self._ids, " "), _Known(self._ids), _Known(self._piece)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [chunks(t) for t in texts]
-        missing = list({c for p in parts for c in p}.difference(self.known))
-        if len(self.known) + len(missing) > MAX_CHUNKS:
-            self.known.clear()
-            missing = list({c for p in parts for c in p})
-        joined = [c for c in missing if c.rfind(" ") == 0]
-        for i in range(0, len(joined), 10_000):
-            part = joined[i:i + 10_000]
-            ids, = self._ids(["".join(part)])
-            cuts = np.flatnonzero(self.blank[ids]) * ids.itemsize
-            data = ids.tobytes()
-            self.known.update(zip(part, map(data.__getitem__, map(slice, cuts, [*cuts[1:], len(data)])), strict=True))
-        alone = [c for c in missing if c.rfind(" ") != 0]
-        self.known.update(zip(alone, [ids.tobytes() for ids in self._ids(alone)], strict=True))
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if not self.by_word:
+            return [self._whole(t) for t in texts]
+        for known in (self.after_blank, self.alone, self.pieces):
+            if len(known) > MAX_KNOWN:
+                known.clear()
+        return [self._text(t) for t in texts]
+
+    def _text(self, text: str) -> bytes:
+        if blanks_apart(text):
+            first, *rest = text.split(" ")
+            return self.alone[first] + b"".join(map(self.after_blank.__getitem__, rest))
+        return b"".join(map(self.alone.__getitem__, chunks(text)))
+
+    def _ids(self, text: str) -> bytes:
+        if _LATIN.fullmatch(text):
+            return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
+        return self._whole(text)
+
+    def _piece(self, text: str) -> bytes:
+        plain = text.isascii() and text.isprintable()
+        symbols = text.replace(" ", _BLANK) if plain else text.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        return b"".join([self.codes[token.id] for token in self.merge(symbols)])
+
+    def _whole(self, text: str) -> bytes:
+        return b"".join(map(self.codes.__getitem__, self.tokenizer.encode(text, add_special_tokens=False).ids))
 
 
 @functools.cache
 def _encoder(vocabulary: str, dtype: str) -> IdEncoder:
-    """One encoder for each worker process, so that later tasks find known chunks."""
+    """One encoder for each worker process, so that later tasks find known words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return IdEncoder(vocabulary, dtype)
 
