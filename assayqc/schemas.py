@@ -6,7 +6,7 @@ column fails with the table and column named, before any job runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,9 +79,6 @@ ACTIVITY_TABLES = ("plate_activity", "list_activity")
 
 # Required columns per report input; a report needs no more than these.
 REQUIRED_COLUMNS = {name: [f.name for f in schema.fields] for name, schema in TABLE_SCHEMAS.items()}
-# updated_at only serves the registration upsert, not the reports.
-REPORT_REQUIRED_COLUMNS = dict(REQUIRED_COLUMNS, instrument_master=["instrument_id", "instrument_model",
-                                                                    "supplier_site_id"])
 
 
 class MissingColumnError(ValueError):
@@ -100,6 +97,17 @@ def require_columns(df: DataFrame, table: str, columns) -> None:
             raise MissingColumnError(table, column)
 
 
+def _converted(name: str, have: T.DataType, want: T.DataType) -> Column:
+    """A column in its declared type; a code stored as a number becomes its plain digits, 4457.0 the text 4457."""
+    if have == want:
+        return F.col(name)
+    if want != T.StringType() or not isinstance(have, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return F.col(name).try_cast(want).alias(name)
+    text = F.col(name).cast("string")
+    digits = F.when(text.contains("E"), text.try_cast("decimal(38,10)").cast("string")).otherwise(text)
+    return F.coalesce(F.regexp_replace(digits, r"\.0*$|(\.\d*?[1-9])0+$", "$1"), text).alias(name)
+
+
 def conform(df: DataFrame, table: str, columns=None) -> DataFrame:
     """Select a table's declared columns by name, cast to their declared types.
 
@@ -116,6 +124,4 @@ def conform(df: DataFrame, table: str, columns=None) -> DataFrame:
     extra = [c for c in present if c not in wanted and c not in types]
     if all(present[name] == types[name] for name in wanted):
         return df.select(*wanted, *extra)
-    picked = [F.col(name) if present[name] == types[name] else F.col(name).try_cast(types[name]).alias(name)
-              for name in wanted]
-    return df.select(*picked, *extra)
+    return df.select(*[_converted(name, present[name], types[name]) for name in wanted], *extra)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,12 +66,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or keep state (streaming checkpoints,
     incremental targets) write below this folder, never to a machine-local
-    temporary directory. It must be set by the deployment (or by a test).
+    temporary directory. On a cluster the deployment must set it. A local
+    session runs on one machine, so a new folder there will do.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:  # setting it again would nest a new folder in it
         return current
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="assayqc-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
     spark.sparkContext.setCheckpointDir(root)
@@ -81,13 +85,3 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` only when none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = fallback
-        os.makedirs(root, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(root)
-    return root

@@ -11,7 +11,7 @@ from datetime import date, datetime
 import duckdb
 import pytest
 
-from assayqc.session import ensure_checkpoint_dir, local_session
+from assayqc.session import local_session
 
 TABLES = ("plate_activity", "list_activity", "instrument_master", "site", "test_type", "error_type")
 
@@ -26,9 +26,7 @@ def folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(cores="*", shuffle_partitions=8, app_name="assayqc-tests")
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="assayqc-ckpt-"))
-    yield session
+    return local_session(cores="*", shuffle_partitions=8, app_name="assayqc-tests")
 
 
 @pytest.fixture

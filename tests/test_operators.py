@@ -3,11 +3,14 @@
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assayqc.functions import columns as C
 from assayqc.operators.counting import count_wells
 from assayqc.operators.joins import lookup_join
 from assayqc.operators.ordering import first_per_key, running_offsets
+from assayqc.schemas import conform
+from assayqc.sources.snapshot import bounds_sql, split_column
 
 
 def test_running_offsets_across_many_buckets(spark):
@@ -73,3 +76,20 @@ def test_column_rules(spark):
                    ("RUN3|", None, None, "STRASSE", None),
                    ("RUN4|x1", None, None, "", 100.0),
                    ("RUN5", "12", None, "AB", None)]
+
+
+def test_codes_stored_as_numbers_become_their_plain_text(spark):
+    values = [4457.0, 6282.36, 100.0, 0.0, 12345678.0, 12345678.5, -3.10, None]
+    for kind in ("double", "decimal(20,4)"):
+        rows = spark.createDataFrame([(v,) for v in values], "error_type_id double").select(
+            F.col("error_type_id").cast(kind))
+        got = [r[0] for r in conform(rows, "error_type", ["error_type_id"]).collect()]
+        assert got == ["4457", "6282.36", "100", "0", "12345678", "12345678.5", "-3.1", None]
+
+
+def test_database_tables_are_split_by_their_first_whole_number():
+    schema = T.StructType().add("name", "string").add("share", "double").add('log "seq', "long").add("n", "integer")
+    assert split_column(schema) == 'log "seq'
+    assert split_column(T.StructType().add("name", "string")) is None
+    assert bounds_sql('"lab"."log"', 'log "seq') == (
+        'SELECT min("log ""seq") AS low, max("log ""seq") AS high FROM "lab"."log"')
