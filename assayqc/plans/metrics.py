@@ -93,13 +93,17 @@ def error_rates_rollup(activity: DataFrame, instruments: DataFrame) -> DataFrame
     """Well error rates by country and model, with per-country subtotals and a grand total.
 
     A well of an instrument with two models counts under each model but once
-    in its country and once in the total, so the coarser levels count the log
-    itself rather than summing the finer ones.
+    in its country and once in the total. Each log position belongs to one
+    instrument, so the wells are counted once per country and instrument, and
+    all levels sum those few counts.
     """
-    flags = {"error_wells": _hit()}
-    by_model = count_wells(enrich_instruments(activity, instruments), ["country_code", "instrument_model"], flags)
-    by_country = count_wells(activity, ["country_code"], flags)
-    total = count_wells(activity, [], flags)
+    counted = count_wells(activity, ["country_code", "instrument_id"], {"error_wells": _hit()})
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("wells", "error_wells")]
+    by_model = (enrich_instruments(counted, instruments)
+                .select("country_code", "instrument_id", "instrument_model", "wells", "error_wells").distinct()
+                .groupBy("country_code", "instrument_model").agg(*sums))
+    by_country = counted.groupBy("country_code").agg(*sums)
+    total = counted.agg(F.coalesce(F.sum("wells"), F.lit(0)).cast("bigint").alias("wells"), sums[1])
     levels = [
         by_model.select("country_code", "instrument_model", F.lit(0).alias("grouping_level"), "wells", "error_wells"),
         by_country.select("country_code", F.lit(None).cast("string").alias("instrument_model"),
