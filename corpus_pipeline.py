@@ -1,7 +1,8 @@
 """From raw documents to token ids.
 
 Each stage reads what the one before it wrote and returns the rows that go on, with the columns of ``documents``;
-the last returns the encoded texts. Rows are told apart by ``doc_id``.
+the last returns the encoded texts. Ids may be missing or repeated: rows are told apart by a 64-bit hash of ``doc_id``
+and text, so only rows equal in both count as one document.
 """
 
 from __future__ import annotations
@@ -20,20 +21,29 @@ from assayqc.session import fresh_work_dir
 from assayqc.sources.tables import table_path
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select(F.col("doc_id").alias("chosen")), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
+def _marked(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("mark", F.xxhash64("doc_id", "text"))
+
+
+def _only(marked: DataFrame, chosen: DataFrame) -> DataFrame:
+    return marked.join(chosen.select(F.col("mark").alias("chosen")), F.col("mark") == F.col("chosen"), "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones not held out."""
-    scores = score_quality(docs, spark.read.parquet(table_path(folder, "labels")), ~held_out())
-    return _only(docs, scores.where(F.col("score") >= ACCEPT))
+    marked = _marked(docs)
+    labels = spark.read.parquet(table_path(folder, "labels")).where(~held_out())
+    scores = score_quality(marked, labels.join(marked.select("doc_id", "mark").distinct(), "doc_id"), key="mark")
+    return _only(marked, scores.where(F.col("score") >= ACCEPT)).drop("mark")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group; of repeated rows, one."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=2)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))).dropDuplicates(["doc_id"])
+    """The document with the smallest id of each near-duplicate group, one without an id if none has any."""
+    marked = _marked(docs)
+    groups = near_duplicates(marked, "mark", shingle_words=3, max_bits=2).select("mark", "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark")).alias("first")
+    chosen = groups.join(marked.select("doc_id", "mark").distinct(), "mark").groupBy("component_id").agg(first)
+    return _only(marked, chosen.select("first.mark")).dropDuplicates(["mark"]).drop("mark")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,8 +57,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of a benchmark."""
-    found = find_contamination(docs, spark.read.parquet(table_path(folder, "benchmark")))
-    return _only(docs, found.where("n_hit = 0"))
+    marked = _marked(docs)
+    found = find_contamination(marked, spark.read.parquet(table_path(folder, "benchmark")), "mark")
+    return _only(marked, found.where("n_hit = 0")).drop("mark")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
