@@ -24,7 +24,7 @@ UNKNOWN = "und"
 HASH_BITS = 16
 BLOCK = 32
 
-# Bound of the learning sample: texts of each language, and characters of a text that is taken.
+# Bound of the learning sample: texts of each language, and characters taken from one text.
 SAMPLE_TEXTS = 150
 SAMPLE_CHARS = 10_000
 SEGMENT = 20  # words of one text that stand together in a learning sequence
@@ -175,14 +175,16 @@ class LanguageField:
 
 
 def _sample(docs: DataFrame, key: str, text: str, lang: str) -> list[tuple[str, str]]:
-    """About SAMPLE_TEXTS texts of each language, chosen by the hash of their keys."""
-    rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull() & (F.length(text) <= SAMPLE_CHARS))
+    """About SAMPLE_TEXTS texts of each language, chosen by the hash of their keys; of long ones the middle."""
+    rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
     if not counts:
         return []
     most = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, SAMPLE_TEXTS / n))])
     chosen = F.pmod(F.xxhash64(key), F.lit(1 << 20)) < most[F.col(lang)] * (1 << 20)
-    return sorted(map(tuple, rows.where(chosen).select(text, lang).collect()))
+    before = F.greatest(F.lit(0), F.length(text) - SAMPLE_CHARS)
+    piece = F.substring(text, (before / 2).cast("int") + 1, F.lit(SAMPLE_CHARS))
+    return sorted(map(tuple, rows.where(chosen).select(piece, lang).collect()))
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text",

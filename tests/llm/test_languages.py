@@ -4,7 +4,7 @@ import itertools
 
 import numpy as np
 
-from assayqc.llm.languages import LanguageField, Words, document_languages, identify_languages
+from assayqc.llm.languages import SAMPLE_CHARS, LanguageField, Words, _sample, document_languages, identify_languages
 from tests.conftest import folder
 
 
@@ -44,3 +44,14 @@ def test_switched_and_odd_texts(spark):
         1: "und", 2: "und", 3: "und", 4: "de", 5: "en"}
     assert {r.lang_pred for r in identify_languages(docs, labelled.limit(0)).collect()} == {"und"}
     assert not identify_languages(docs.limit(0), labelled).collect()
+
+
+# made-up texts; one language has only texts longer than what is taken from one
+def test_a_language_of_long_texts_is_learned(spark):
+    texts = {"en": "the plate was read with an error and the lamp is weak ", "de": "die Platte wurde nicht gelesen und der Fehler ist schwer ",
+             "fr": "la plaque n'est pas lue et la lampe est trop faible "}
+    rows = [(i, t * (300 if k == "fr" else 5), k) for i in range(40) for k, t in texts.items()]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert [r.lang_pred for r in identify_languages(docs, labelled).orderBy("doc_id").collect()] == list(texts)
+    assert max(len(t) for t, _ in _sample(labelled, "doc_id", "text", "lang")) == SAMPLE_CHARS
