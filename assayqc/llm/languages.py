@@ -112,24 +112,26 @@ class LanguageField:
         k = len(languages)
         found = Words.of([t for t, _ in texts])
         gold = np.repeat([languages.index(x) for _, x in texts], np.diff(found.starts)).astype(int)
-        n = len(gold) // SEQUENCE * SEQUENCE
+        n, whole = len(gold), len(gold) // SEGMENT * SEGMENT
         model = cls(languages, np.zeros((1 << HASH_BITS, k), np.float32), np.zeros((k, k)))
         if not n or k < 2:
             return model
-        pieces = np.random.default_rng(0).permutation(np.arange(n).reshape(-1, SEGMENT))
-        order = pieces.reshape(-1, SEQUENCE).T
-        truth, seen, moved = np.eye(k)[gold[order]], np.full_like(model.weights, 1e-6), np.full((k, k), 1e-6)
+        pieces = np.random.default_rng(0).permutation(np.arange(whole).reshape(-1, SEGMENT))
+        # the last sequence is filled up with places that are not live
+        order = np.concatenate([pieces.ravel(), np.arange(whole, n), np.zeros(-n % SEQUENCE, int)]).reshape(-1, SEQUENCE).T
+        live = (np.arange(order.size) < n).reshape(-1, SEQUENCE).T
+        truth, seen, moved = np.eye(k)[gold[order]] * live[:, :, None], np.full_like(model.weights, 1e-6), np.full((k, k), 1e-6)
         size = np.diff(np.append(found.first, len(found.trigrams)))
-        live, ends = np.ones(order.shape, bool), np.ones((order.shape[1], k))
+        ends = np.ones((order.shape[1], k))
         for _ in range(rounds):
             e = found.emissions(model.weights)[order]
             e, p = np.exp(e - e.max(axis=-1, keepdims=True)), np.exp(model.transitions)
             ahead, back, probability = _forward_backward(e, p, ends, ends, live)
             pairs = ahead[:-1, :, :, None] * p * (e[1:] * back[1:])[:, :, None, :]
-            pairs /= pairs.sum(axis=(-1, -2), keepdims=True)
+            pairs *= live[1:, :, None, None] / pairs.sum(axis=(-1, -2), keepdims=True)
             slope = np.einsum("tsi,tsj->ij", truth[:-1], truth[1:]) - pairs.sum(axis=(0, 1))
             missed = np.zeros((len(gold), k))
-            missed[order] = truth - probability
+            missed[order[live]] = (truth - probability)[live]
             step = np.stack([np.bincount(found.features.ravel(), np.repeat(missed[:, i], found.features.shape[1]),
                                          1 << HASH_BITS)
                              + np.bincount(found.trigrams, np.repeat(missed[:, i] / size, size), 1 << HASH_BITS)
@@ -193,7 +195,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, key: str = "doc_id"
 
     ``und`` with score 0 for missing texts, texts without a letter, and all texts if no language could be learned.
     """
-    examples = _sample(labelled, key, text, lang)
+    examples = [x for x in _sample(labelled, key, text, lang) if any(map(str.isalpha, x[0]))]
     field = LanguageField.fit(examples) if examples else None
 
     def columns():

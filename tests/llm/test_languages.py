@@ -55,3 +55,13 @@ def test_a_language_of_long_texts_is_learned(spark):
     docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
     assert [r.lang_pred for r in identify_languages(docs, labelled).orderBy("doc_id").collect()] == list(texts)
     assert max(len(t) for t, _ in _sample(labelled, "doc_id", "text", "lang")) == SAMPLE_CHARS
+
+
+# made-up words: far fewer than a learning sequence, and a rare language whose words come last
+def test_every_word_is_learned_from(spark):
+    few = [("the plate was read", "en"), ("die Platte wurde gelesen", "de")]
+    assert [x for x, _ in LanguageField.fit(few).predict([t for t, _ in few])] == ["en", "de"]
+    rare = [*few * 40, ("плата не прочитана", "ru")]
+    assert LanguageField.fit(rare).predict(["плата прочитана"])[0][0] == "ru"
+    docs = spark.createDataFrame([(1, "12 %", "de"), (2, "lamp", None)], "doc_id long, text string, lang string")
+    assert {r.lang_pred for r in identify_languages(docs, docs).collect()} == {"und"}
