@@ -23,16 +23,19 @@ WINDOW_WORDS = 10
 # over each batch of texts; their tables are loaded one after the other.
 WORDS_PER_PASS = 300_000
 
+# Stands in a stored line where others have "=" and the item's id.
+NO_ID = b"-"
+
 
 class WindowSearch:
-    """All windows of a set of items; ``items`` are (item id, words)."""
+    """All windows of a set of items; ``items`` are (item id or None, words)."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int = WINDOW_WORDS):
         of_length: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
         for item, found in items:
             length = min(window, len(found))
             for i in range(len(found) - length + 1) if length else ():
-                of_length[length][tuple(found[i:i + length])].add(item)
+                of_length[length][tuple(found[i:i + length])].update([] if item is None else [item])
         self.tables = [self._compile(length, windows) for length, windows in sorted(of_length.items())]
 
     @staticmethod
@@ -84,10 +87,10 @@ def _write_passes(benchmark: DataFrame, item: str, text: str) -> list[str]:
         paths.append(path)
         lines.clear()
 
-    rows = benchmark.where(F.col(item).isNotNull()).select(F.col(item).cast("string"), F.col(text).cast("string"))
+    rows = benchmark.select(F.col(item).cast("string"), F.col(text).cast("string"))
     for name, value in rows.toLocalIterator():
         if found := words(value and value.encode()):
-            lines.append(b" ".join([name.encode().hex().encode(), *found]))
+            lines.append(b" ".join([NO_ID if name is None else b"=" + name.encode().hex().encode(), *found]))
             size += len(found)
             if size >= WORDS_PER_PASS:
                 flush()
@@ -100,7 +103,8 @@ def _write_passes(benchmark: DataFrame, item: str, text: str) -> list[str]:
 def _load(path: str, window: int) -> WindowSearch:
     with open_file(path) as stored:
         lines = [line.split() for line in stored.read().split(b"\n")]
-    return WindowSearch([(bytes.fromhex(name.decode()).decode(), found) for name, *found in lines], window)
+    return WindowSearch([(None if name == NO_ID else bytes.fromhex(name[1:].decode()).decode(), found)
+                         for name, *found in lines], window)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -109,7 +113,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
     ``n_hit`` counts the words inside any occurrence of a benchmark window, ``items`` lists the items whose windows
     occur, sorted as strings. An item shorter than a window is a window itself. Missing and empty texts have no
-    words; items without an id or without words are never found.
+    words. The words of items without an id count in ``n_hit``; only ``items`` cannot name them.
     """
     paths = _write_passes(benchmark, item, item_text)
 

@@ -20,7 +20,7 @@ def slow_contamination(text, items, window=10):
         for i in range(len(found) - n + 1) if n else ():
             if tuple(found[i:i + n]) in windows:
                 hit |= set(range(i, i + n))
-                owners.add(str(item))
+                owners |= {str(item)} - {"None"}
     return len(found), len(hit), sorted(owners)
 
 
@@ -30,11 +30,11 @@ def test_matches_the_definition(spark, monkeypatch):
     draw = lambda n, of: " ".join(rng.choice(of) for _ in range(n))
     items = [(i, draw(rng.choice([1, 2, 3, 9, 10, 11, 40]), ["Aé", "b", "c3", "d"] if i % 2 else ["x", "Y", "z"]))
              for i in range(12)]
-    items = [(i, t) for i, t in items if len(slow_words(t)) != 1] + [(50, "lonely"), (51, None), (52, ""), (7, "q r s")]
-    texts = [None, "", "?!", "lonely", *(draw(rng.randrange(1, 200), ["aé", "B", "c3", "d", "x", "y", "z"]) for _ in range(20)),
+    items = [(i, t) for i, t in items if len(slow_words(t)) != 1] + [(50, "lonely"), (51, None), (52, ""), (7, "q r s"), (None, "no id here")]
+    texts = [None, "", "?!", "lonely", "There is no ID here.", *(draw(rng.randrange(1, 200), ["aé", "B", "c3", "d", "x", "y", "z"]) for _ in range(20)),
              *(draw(5, ["b", "x"]) + ", " + t.upper() + "; " + draw(5, ["b"]) for _, t in items if t), "word " * 50_000]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, items int")
-    bench = spark.createDataFrame([*items, (None, "no id here")], "item_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
     expected = {i: slow_contamination(t, items) for i, t in enumerate(texts)}
     for size in (decontaminate.WORDS_PER_PASS, 30):
         monkeypatch.setattr(decontaminate, "WORDS_PER_PASS", size)
@@ -47,3 +47,11 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in decontaminate.find_contamination(docs, bench).collect()] == [(1, 2, 0, [])]
     assert not decontaminate.find_contamination(docs.limit(0), bench).collect()
+
+
+# made-up passages
+def test_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "five six")], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, "two three"), ("", "five")], "item_id string, text string")
+    got = decontaminate.find_contamination(docs, bench).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(1, 4, 2, []), (2, 2, 1, [""])]
