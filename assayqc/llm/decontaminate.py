@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,34 +78,50 @@ def covered(spans: list[tuple[int, int]]) -> int:
     return total
 
 
-def _write_passes(benchmark: DataFrame, item: str, text: str) -> list[str]:
-    """Store the items' words on the shared folder, one file per pass; only one pass is held at a time."""
-    folder, paths, lines, size = fresh_work_dir(benchmark.sparkSession, "benchmark"), [], [], 0
+def _write_passes(benchmark: DataFrame, item: str, text: str) -> list[list[str]]:
+    """Store the items' words on the shared folder and return the files of each pass.
 
-    def flush():
+    Tasks split the texts and write the files, none much larger than a pass; small ones are searched together.
+    """
+    folder = fresh_work_dir(benchmark.sparkSession, "benchmark")
+
+    def stored(lines, size):
         with new_file(folder, "items", ".txt") as (path, out):
             out.write(b"\n".join(lines))
-        paths.append(path)
-        lines.clear()
-
-    rows = benchmark.select(F.col(item).cast("string"), F.col(text).cast("string"))
-    for name, value in rows.toLocalIterator():
-        if found := words(value and value.encode()):
-            lines.append(b" ".join([NO_ID if name is None else b"=" + name.encode().hex().encode(), *found]))
-            size += len(found)
-            if size >= WORDS_PER_PASS:
-                flush()
-                size = 0
-    if lines:
-        flush()
-    return paths
-
-
-def _load(path: str, window: int) -> WindowSearch:
-    with open_file(path) as stored:
-        lines = [line.split() for line in stored.read().split(b"\n")]
-    return WindowSearch([(None if name == NO_ID else bytes.fromhex(name[1:].decode()).decode(), found)
-                         for name, *found in lines], window)
+        return pa.RecordBatch.from_arrays([pa.array([path]), pa.array([size], pa.int64())], names=["path", "n"])
+
+    def write(batches):
+        lines, size = [], 0
+        for batch in batches:
+            for name, value in zip(batch.column(0), batch.column(1).cast(pa.large_binary()), strict=True):
+                if found := words(value.as_py()):
+                    name = name.as_py()
+                    lines.append(b" ".join([NO_ID if name is None else b"=" + name.encode().hex().encode(), *found]))
+                    size += len(found)
+                    if size >= WORDS_PER_PASS:
+                        yield stored(lines, size)
+                        lines, size = [], 0
+        if lines:
+            yield stored(lines, size)
+
+    rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).cast("string").alias("text"))
+    passes, room = [], 0
+    for path, n in sorted(rows.mapInArrow(write, "path string, n long").collect(), key=lambda r: r.n):
+        if n > room:
+            passes.append([])
+            room = WORDS_PER_PASS
+        passes[-1].append(path)
+        room -= n
+    return passes
+
+
+def _load(paths: list[str], window: int) -> WindowSearch:
+    items = []
+    for path in paths:
+        with open_file(path) as stored:
+            for name, *found in map(bytes.split, stored.read().split(b"\n")):
+                items.append((None if name == NO_ID else bytes.fromhex(name[1:].decode()).decode(), found))
+    return WindowSearch(items, window)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -115,16 +132,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     occur, sorted as strings. An item shorter than a window is a window itself. Missing and empty texts have no
     words. The words of items without an id count in ``n_hit``; only ``items`` cannot name them.
     """
-    paths = _write_passes(benchmark, item, item_text)
+    passes = _write_passes(benchmark, item, item_text)
 
     def columns():
-        kept = _load(paths[0], window) if len(paths) == 1 else None
+        kept = _load(passes[0], window) if len(passes) == 1 else None
 
         def convert(texts):
             found = [words(t) for t in texts]
             spans, items = [[] for _ in texts], [set() for _ in texts]
-            for path in paths:
-                search = kept or _load(path, window)
+            for paths in passes:
+                search = kept or _load(paths, window)
                 for at in zip(found, spans, items, strict=True):
                     search.find(*at)
             return [[len(f) for f in found], [covered(s) for s in spans], [sorted(i) for i in items]]

@@ -55,3 +55,14 @@ def test_items_without_an_id_are_found(spark):
     bench = spark.createDataFrame([(None, "two three"), ("", "five")], "item_id string, text string")
     got = decontaminate.find_contamination(docs, bench).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(1, 4, 2, []), (2, 2, 1, [""])]
+
+
+# made-up items of three words each
+def test_tasks_write_the_items_and_small_files_share_a_pass(spark, monkeypatch):
+    bench = spark.range(40).selectExpr("id item_id", "concat('a b', id) || ' c' text").repartition(8)
+    monkeypatch.setattr(type(bench), "toLocalIterator", None)
+    assert [len(p) for p in decontaminate._write_passes(bench, "item_id", "text")] == [8]
+    monkeypatch.setattr(decontaminate, "WORDS_PER_PASS", 30)
+    passes = decontaminate._write_passes(bench, "item_id", "text")
+    assert 4 <= len(passes) <= 8
+    assert sum(len(t[3]) for p in passes for t in decontaminate._load(p, 10).tables) == 40
