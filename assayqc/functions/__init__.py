@@ -11,7 +11,6 @@ from assayqc.functions.columns import (
     plate_id,
     slot_letter,
     test_day,
-    text_or_na,
     trimmed_codes,
     well_number,
     year_month_label,

@@ -87,11 +87,6 @@ def decimal_number(col) -> Column:
     return F.when(c.rlike(DECIMAL_SHAPE), c.try_cast("double"))
 
 
-def text_or_na(col) -> Column:
-    """Text of a value with a missing part written 'NA', as ids are built."""
-    return F.coalesce(_c(col).cast("string"), F.lit("NA"))
-
-
 def slot_letter(pos: Column) -> Column:
     """Slot name 'a'..'i' of a zero-based piece position."""
     return F.substring(F.lit(SLOT_LETTERS), pos + 1, 1)

@@ -35,10 +35,3 @@ def count_wells(df: DataFrame, keys, flags: dict[str, Column] | None = None,
     if keys:
         return per_well.groupBy(*keys).agg(*aggs)
     return per_well.agg(*aggs)
-
-
-def distinct_count(df: DataFrame, keys, value: str, alias: str) -> DataFrame:
-    """Exact distinct count of ``value`` per group, nulls ignored, as dedup then count."""
-    keys = list(keys)
-    return (df.where(F.col(value).isNotNull()).select(*keys, value).distinct()
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias(alias)))

@@ -8,8 +8,6 @@ execution (``spark.sql.adaptive.autoBroadcastJoinThreshold``), is under the
 threshold, and otherwise plans a sort-merge join. The reference tables hold
 hundreds of rows, so they are broadcast and the log is never shuffled for
 them; if they ever grew past the threshold the jobs would still run.
-``bounded_broadcast`` offers an explicit row-count check for callers that want
-one.
 
 All keys compare null-safely: a missing key matches a missing key, as the
 reports require. A key found twice on the right fans rows out, as a left join
@@ -23,37 +21,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of a side that may be broadcast to every executor.
-# The reference tables hold hundreds of rows; a million narrow rows is still
-# only tens of megabytes per executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` when it holds at most ``max_rows`` rows.
-
-    The count is a cheap job on a reference table (Parquet answers it from
-    footers). Above the bound the frame is returned unhinted, and Spark picks a
-    sort-merge or shuffled hash join instead.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _pairs(on):
     if isinstance(on, str):
         on = [on]
     return [(k, k) if isinstance(k, str) else tuple(k) for k in on]
 
 
-def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
-                broadcast: bool = False, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
     """Join ``right`` onto ``left`` on null-safe equal keys, keeping left's key columns.
 
     ``on`` is a column name, or a list of names or (left_name, right_name)
     pairs. The right key columns are dropped; its other columns are appended.
     ``how`` is any Spark join type that keeps left columns ("left", "inner",
-    "left_semi", "left_anti"). ``broadcast=True`` adds a row-count check of
-    the right side (one small job) and hints a broadcast under the bound.
+    "left_semi", "left_anti").
     """
     pairs = _pairs(on)
     renames = {rk: f"__rk{i}" for i, (_, rk) in enumerate(pairs)}
@@ -63,8 +43,6 @@ def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
     if clash and how not in ("left_semi", "left_anti"):
         raise ValueError(f"lookup_join: columns on both sides: {sorted(clash)}")
     r = right.withColumnsRenamed(renames)
-    if broadcast:
-        r = bounded_broadcast(r, max_broadcast_rows)
     cond = reduce(lambda a, b: a & b, [
         F.col(f"__l.{lk}").eqNullSafe(F.col(f"__r.__rk{i}")) for i, (lk, _) in enumerate(pairs)])
     joined = left.alias("__l").join(r.alias("__r"), cond, how)

@@ -156,7 +156,7 @@ def code_list_error_rates(report: DataFrame) -> DataFrame:
                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("tests_affected")))
     tests = (report.select("test_month_year", "internal_id").distinct()
              .groupBy("test_month_year").agg(F.count(F.lit(1)).alias("tests")))
-    out = lookup_join(affected, tests, "test_month_year", broadcast=False)
+    out = lookup_join(affected, tests, "test_month_year")
     return out.select(*keys, "tests_affected", "tests",
                       (F.col("tests_affected") * F.lit(100.0) / F.col("tests")).alias("percentage"))
 

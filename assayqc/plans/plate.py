@@ -132,7 +132,7 @@ def plate_error_rates(activity: DataFrame, instruments: DataFrame, sites: DataFr
                 .groupBy(*RATE_KEYS).agg(F.count(F.lit(1)).alias("plates_affected")))
     # The denominator has one row per month; adaptive execution broadcasts it
     # at run time from its measured size.
-    rates = lookup_join(affected, plates_per_month(activity), "test_month_year", broadcast=False)
+    rates = lookup_join(affected, plates_per_month(activity), "test_month_year")
     return rates.select(*RATE_KEYS, "plates_affected", "plates",
                         F.try_divide(F.col("plates_affected") * F.lit(100.0), F.col("plates")).alias("percentage"))
 

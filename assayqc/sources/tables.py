@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayqc.schemas import ACTIVITY_TABLES, REFERENCE_TABLES, conform
+from assayqc.schemas import REFERENCE_TABLES, conform
 
 STORED_POS = "stored_pos"
 
@@ -34,7 +34,3 @@ def read_table(spark: SparkSession, folder: str, name: str, stored_order: bool |
     if stored_order:
         df = with_stored_order(df)
     return conform(df, name)
-
-
-def read_tables(spark: SparkSession, folder: str, names=ACTIVITY_TABLES + REFERENCE_TABLES) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in names}

@@ -10,7 +10,7 @@ from assayqc.operators.counting import count_wells
 from assayqc.operators.joins import lookup_join
 from assayqc.operators.ordering import first_per_key, running_offsets
 from assayqc.schemas import conform
-from assayqc.sources.snapshot import bounds_sql, split_column
+from assayqc.sources.snapshot import split_column
 
 
 def test_running_offsets_across_many_buckets(spark):
@@ -91,5 +91,3 @@ def test_database_tables_are_split_by_their_first_whole_number():
     schema = T.StructType().add("name", "string").add("share", "double").add('log "seq', "long").add("n", "integer")
     assert split_column(schema) == 'log "seq'
     assert split_column(T.StructType().add("name", "string")) is None
-    assert bounds_sql('"lab"."log"', 'log "seq') == (
-        'SELECT min("log ""seq") AS low, max("log ""seq") AS high FROM "lab"."log"')
