@@ -9,9 +9,9 @@ re-processing a micro-batch leaves the target as it was.
 
 * ``merge_new_rows`` - insert rows whose key is not yet in the target.
 * ``upsert_latest`` - keep one row per key, the latest by a timestamp.
-* ``MonthlyRatesState`` - the monthly plate error rates, refreshed from new
-  rows through two compact state tables instead of the whole history.
 * ``append_code_list_errors`` - expand new code-list tests, ids continuing.
+
+The monthly rates have a store of their own, :mod:`assayqc.plans.rate_store`.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assayqc.functions.columns import month_label, plate_id, test_day
 from assayqc.plans.code_list import code_list_errors, matched_tests
-from assayqc.plans.plate import RATE_KEYS, attach_site_names, enrich_instruments
 from assayqc.sources import fs
 from assayqc.sources.publish import published_by, write_atomically
 
@@ -38,7 +36,7 @@ def part_names(spark: SparkSession, root: str) -> list[str]:
     return [n[len(PART):] for n in fs.list_names(spark, root) if n.startswith(PART)]
 
 
-def read_parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def read_parts(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """All committed parts of a target (an empty frame of ``schema`` if none)."""
     names = part_names(spark, root)
     if not names:
@@ -96,69 +94,6 @@ def upsert_latest(spark: SparkSession, target: str, rows: DataFrame, batch: str,
     return spark.read.schema(schema).parquet(f"{target}/{PART}{name}")
 
 
-# ---------------------------------------------------------------- monthly rates from compact state
-
-HIT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RATE_KEYS + ["plate_id"]])
-FIRST_SCHEMA = T.StructType([T.StructField("plate_id", T.StringType()), T.StructField("log_seq", T.LongType()),
-                             T.StructField("day", T.DateType())])
-
-
-class MonthlyRatesState:
-    """The monthly plate error rates, kept current from new rows only.
-
-    State, under ``root``:
-
-    * ``hits``   - distinct (month, code, model, site name, country, plate) of
-      error rows: the numerator's plate sets, a few rows per erroring plate;
-    * ``firsts`` - per plate, its earliest row (log position and day) among
-      each batch: the denominator's candidates, about one row per plate per
-      batch that touches it.
-
-    A refresh enriches only the new rows, inserts unseen state rows, and
-    recomputes the (small) rate table from the state, replacing it under
-    ``<root>/rates``. Months touched by late rows change; others recompute to
-    the same values.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, instruments: DataFrame, sites: DataFrame):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.instruments, self.sites = instruments, sites
-
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        hits = rows.where(F.col("error_count") > 0).select(
-            "test_record_id", "instrument_id", "country_code", "error_type_id", "test_date")
-        hits = attach_site_names(enrich_instruments(hits, self.instruments), self.sites).select(
-            month_label(test_day()).alias("test_month_year"), "error_type_id", "instrument_model",
-            "supplier_site_name", "country_code", plate_id().alias("plate_id"))
-        seen = read_parts(self.spark, f"{self.root}/hits", HIT_SCHEMA)
-        # Set difference compares nulls as equal, as the report's groups do.
-        new_hits = hits.distinct().subtract(seen)
-        append_part(self.spark, f"{self.root}/hits", batch, new_hits)
-        firsts = (rows.select(plate_id().alias("plate_id"), "log_seq", test_day().alias("day"))
-                  .groupBy("plate_id").agg(F.min("log_seq").alias("log_seq"),
-                                           F.min_by("day", "log_seq").alias("day")))
-        known = read_parts(self.spark, f"{self.root}/firsts", FIRST_SCHEMA).select("plate_id", "log_seq")
-        append_part(self.spark, f"{self.root}/firsts", batch, firsts.join(known, ["plate_id", "log_seq"], "left_anti"))
-
-    def rates(self) -> DataFrame:
-        hits = read_parts(self.spark, f"{self.root}/hits", HIT_SCHEMA)
-        affected = hits.groupBy(*RATE_KEYS).agg(F.count(F.lit(1)).alias("plates_affected"))
-        firsts = read_parts(self.spark, f"{self.root}/firsts", FIRST_SCHEMA)
-        plates = (firsts.groupBy("plate_id").agg(F.min_by("day", "log_seq").alias("day"))
-                  .groupBy(month_label(F.col("day")).alias("test_month_year"))
-                  .agg(F.count(F.lit(1)).alias("plates")))
-        out = affected.join(plates, affected["test_month_year"].eqNullSafe(plates["test_month_year"]), "left")
-        return out.select(*[affected[c] for c in RATE_KEYS], "plates_affected", "plates",
-                          F.try_divide(F.col("plates_affected") * F.lit(100.0), F.col("plates")).alias("percentage"))
-
-    def refresh(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Apply a batch of new rows and publish the current rates table; returns it."""
-        self.apply(rows, batch)
-        final = f"{self.root}/rates"
-        write_atomically(self.spark, self.rates(), final, token=f"rates-{batch}", writer=write_parquet)
-        return self.spark.read.parquet(final)
-
-
 # ---------------------------------------------------------------- code-list report, continued
 
 def _progress(names: list[str]) -> tuple[int, int]:

@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayqc.functions.columns import test_day, utc_midnight
-from assayqc.plans.incremental import MonthlyRatesState, append_code_list_errors, append_part, merge_new_rows
+from assayqc.plans.incremental import append_code_list_errors, append_part, merge_new_rows
 from assayqc.plans.plate import plate_error_detail
 from assayqc.plans.quality import DEFAULT_LATENESS_DAYS
+from assayqc.plans.rate_store import RateStore
 from assayqc.schemas import PLATE_ACTIVITY
 
 # Alert thresholds: at least this many error wells, and at least this share of the day's wells.
@@ -150,11 +151,11 @@ def late_row_quarantine_stream(spark: SparkSession, stream: DataFrame, accepted_
     return _start(stream, checkpoint, once, foreachBatch=apply)
 
 
-def plate_error_rates_stream(spark: SparkSession, stream: DataFrame, state: MonthlyRatesState, checkpoint: str,
+def plate_error_rates_stream(stream: DataFrame, store: RateStore, checkpoint: str,
                              once: bool = True) -> StreamingQuery:
-    """Keep ``<state root>/rates`` equal to the monthly rates over all rows arrived so far."""
+    """Keep the store's rates equal to the monthly rates over all rows arrived so far."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state.refresh(batch.where(F.col("log_seq").isNotNull()), _batch_name(batch_id))
+        store.load(batch.where(F.col("log_seq").isNotNull()), _batch_name(batch_id))
     return _start(stream, checkpoint, once, foreachBatch=apply)
 
 
