@@ -50,15 +50,23 @@ def plate_id(col="test_record_id") -> Column:
     return F.regexp_replace(_c(col), WELL_SUFFIX, "")
 
 
+def utc_day(col) -> Column:
+    """The UTC day of an instant, whatever the session time zone."""
+    day = 86_400_000_000
+    instant = F.unix_micros(_c(col))
+    return F.date_from_unix_date(((instant - F.pmod(instant, F.lit(day))) / day).cast("int"))
+
+
 def test_day(col="test_date") -> Column:
     """Read a test day written YYYY-MM-DD, YYYY/MM/DD or YYYYMMDD.
 
     Any other text, a null, or an impossible day (2023-02-30, 0000-00-00)
-    gives null rather than an error. Typed dates and timestamps pass through
-    as their date.
+    gives null rather than an error. A typed date is its own day, a timestamp
+    the UTC day it falls in.
     """
     c = _c(col)
-    return F.when(c.rlike(TEST_DAY_SHAPE), F.try_to_date(F.regexp_replace(c, "[-/]", ""), "yyyyMMdd"))
+    text = F.when(F.typeof(c) == "timestamp", utc_day(c.try_cast("timestamp")).cast("string")).otherwise(c.cast("string"))
+    return F.when(text.rlike(TEST_DAY_SHAPE), F.try_to_date(F.regexp_replace(text, "[-/]", ""), "yyyyMMdd"))
 
 
 def month_label(day: Column) -> Column:

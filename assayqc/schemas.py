@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assayqc.functions.columns import utc_day
+
 FLAG_COLUMNS = ["is_patient_test", "is_control_test", "patient_test_error_flag",
                 "control_test_error_flag"]
 
@@ -97,15 +99,29 @@ def require_columns(df: DataFrame, table: str, columns) -> None:
             raise MissingColumnError(table, column)
 
 
+def plain_number(number: Column) -> Column:
+    """A number as decimal text without exponent, needless zeros or final point: 4457.0 is 4457, 1e-14 0.00000000000001.
+
+    Numbers too large or too small for 38 digits keep their exponent.
+    """
+    text = number.cast("string")
+    exact = [F.when(text.try_cast(t).cast("double") == number.cast("double"), text.try_cast(t).cast("string"))
+             for t in ("decimal(38,20)", "decimal(38,37)", "decimal(38,0)")]
+    digits = F.when(text.contains("E"), F.coalesce(*exact)).otherwise(text)
+    return F.coalesce(F.regexp_replace(digits, r"\.0*$|(\.\d*?[1-9])0+$", "$1"), text)
+
+
 def _converted(name: str, have: T.DataType, want: T.DataType) -> Column:
-    """A column in its declared type; a code stored as a number becomes its plain digits, 4457.0 the text 4457."""
+    """A column in its declared type; for text, numbers become plain digits and instants their UTC day."""
     if have == want:
         return F.col(name)
-    if want != T.StringType() or not isinstance(have, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return F.col(name).try_cast(want).alias(name)
-    text = F.col(name).cast("string")
-    digits = F.when(text.contains("E"), text.try_cast("decimal(38,10)").cast("string")).otherwise(text)
-    return F.coalesce(F.regexp_replace(digits, r"\.0*$|(\.\d*?[1-9])0+$", "$1"), text).alias(name)
+    if want == T.StringType() and isinstance(have, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return plain_number(F.col(name)).alias(name)
+    if want == T.StringType() and have == T.TimestampType():
+        return utc_day(name).cast("string").alias(name)
+    if want == T.StringType() and have == T.TimestampNTZType():
+        return F.col(name).cast("date").cast("string").alias(name)
+    return F.col(name).try_cast(want).alias(name)
 
 
 def conform(df: DataFrame, table: str, columns=None) -> DataFrame:

@@ -22,6 +22,7 @@ REPORTS = {
                               "instrument_error_streaks", "plate_error_summary",
                               "plate_error_rates_site_denominator", "combined_error_rates",
                               "instrument_site_components"],
+    "assayqc.plans.history": ["site_at_test_time", "instrument_idle_periods", "rate_restatements"],
 }
 CASES = [(m, n) for m, names in REPORTS.items() for n in names]
 
