@@ -1,4 +1,4 @@
-"""Declared schemas of the six laboratory tables.
+"""Declared schemas of the six laboratory tables and the error detail report.
 
 Each table is bound by column name. Extra columns are ignored; a missing
 column fails with the table and column named, before any job runs.
@@ -65,6 +65,17 @@ ERROR_TYPE = T.StructType([
     T.StructField("supplier_id", T.LongType()),
 ])
 
+# The published error detail report; the files of its dated copies bear this name.
+ERROR_CODES = T.StructType([
+    *[T.StructField(c, T.StringType()) for c in (
+        "instrument_id", "instrument_model", "supplier_site_id", "supplier_site_name", "country_code", "well_number",
+        "test_type_id", "test_type_psm", "error_type_id", "error_type_name", "error_type_description")],
+    T.StructField("error_count", T.DoubleType()),
+    T.StructField("test_date", T.StringType()),
+    *[T.StructField(c, T.IntegerType()) for c in [*FLAG_COLUMNS, "excluded_tests"]],
+    T.StructField("test_month_year", T.StringType()),
+])
+
 TABLE_SCHEMAS = {
     "plate_activity": PLATE_ACTIVITY,
     "list_activity": LIST_ACTIVITY,
@@ -72,6 +83,7 @@ TABLE_SCHEMAS = {
     "site": SITE,
     "test_type": TEST_TYPE,
     "error_type": ERROR_TYPE,
+    "error_codes": ERROR_CODES,
 }
 
 # The four reference tables: small, never growing with the logs, and read in

@@ -7,12 +7,17 @@ their columns differently or carry extra ones), and values are then cast to
 the table's declared types. A value that does not convert becomes null and
 its row is reported, with the column, in a quarantine frame.
 
+Files are read in ranges, so a large one is shared by many tasks, line breaks
+inside quoted fields included (:mod:`assayqc.sources.csv_ranges`). Only where
+ranges cannot be read, as in compressed files, one task reads a whole file.
+
 Writing: a header row, missing values as ``NA``, empty text as ``""``,
 leading and trailing blanks kept.
 """
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 from urllib.parse import unquote
 
@@ -24,6 +29,7 @@ from pyspark.sql import types as T
 
 from assayqc.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS, MissingColumnError
 from assayqc.sources import fs
+from assayqc.sources.csv_ranges import RANGE_BYTES, read_records
 
 # nullValue "NA": a quoted empty field stays empty text, while NA and an unquoted empty field are missing
 # (with the default empty nullValue Spark would read "" as missing too).
@@ -32,6 +38,7 @@ READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "P
 WRITE_OPTIONS = {"header": "true", "escape": '"', "nullValue": "NA", "emptyValue": '""',
                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 MISSING_MARKERS = ("NA",)
+COMPRESSED = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".deflate")
 
 
 def table_location(spark: SparkSession, folder: str, name: str) -> str:
@@ -46,98 +53,92 @@ def table_location(spark: SparkSession, folder: str, name: str) -> str:
 HEADER_READ_BYTES = 1 << 16
 
 
-def _arrow_reads(file: str) -> bool:
-    """Whether Arrow knows the store of a file; some, such as viewfs, only Spark does."""
+def _ranges_readable(files: list[str]) -> bool:
+    """Whether Arrow knows the store of the files (some, such as viewfs, only Spark does) and none is compressed."""
     try:
-        arrow_fs.FileSystem.from_uri(file)
+        arrow_fs.FileSystem.from_uri(files[0])
     except (pa.ArrowInvalid, OSError):
         return False
-    return True
-
-
-def _first_lines_by_scan(spark: SparkSession, path: str) -> DataFrame:
-    """(file, header) for stores Arrow cannot open: the first line of each file's first split, read by Spark."""
-    lines = spark.read.text(path).select(
+    return not any(f.endswith(COMPRESSED) for f in files)
+
+
+def _first_lines(batches):
+    """First line and size of each file, read through Arrow's filesystem (a few kilobytes per file)."""
+    for batch in batches:
+        heads, sizes = [], []
+        for uri in batch.column(0).to_pylist():
+            store, path = arrow_fs.FileSystem.from_uri(uri)
+            data = b""
+            with store.open_input_stream(path, compression=None) as stream:
+                while b"\n" not in data and (chunk := stream.read(HEADER_READ_BYTES)):
+                    data += chunk
+            heads.append(data.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig"))
+            sizes.append(store.get_file_info(path).size)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(heads), pa.array(sizes, pa.int64())],
+                                         names=["file", "header", "size"])
+
+
+def file_headers(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, bool]:
+    """(file, header, size) of the CSV files under ``paths``, and whether they can be read in ranges.
+
+    Files are listed from Spark's file index (no data read). Where ranges
+    cannot be read, Spark scans for each file's first line and sizes are 0.
+    """
+    files = spark.read.text(paths).inputFiles()
+    if not files:
+        raise FileNotFoundError(f"no CSV files under {', '.join(paths)}")
+    if _ranges_readable(files):
+        names = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 256))
+        return names.mapInArrow(_first_lines, "file string, header string, size long"), True
+    lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"), "value")
-    return (lines.where(F.col("block") == 0).groupBy("file")
-            .agg(F.min_by("value", "pos").alias("header")))
+    return (lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "pos").alias("header"))
+            .withColumn("size", F.lit(0).cast("long"))), False
 
 
-def file_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Header lines of the CSV files under ``path``, with what to read for each: {header: [paths]}.
+def header_columns(header: str) -> list[str]:
+    return [name.strip() for name in next(csv.reader([header]), [])]
 
-    Files are listed from Spark's file index (no data read); their first lines
-    are read in parallel tasks, only a few kilobytes per file. Where all files
-    share one header, ``path`` itself stands for them; only files of different
-    headers are named one by one.
-    """
-    # Defined here so Spark ships the function itself to the tasks.
-    def first_lines(batches, read_bytes=HEADER_READ_BYTES):
-        """First line of each file in the batch, read through Arrow's filesystem (a few kilobytes per file)."""
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        for pdf in batches:
-            heads = []
-            for uri in pdf["file"]:
-                filesystem, path = pafs.FileSystem.from_uri(uri)
-                data = b""
-                with filesystem.open_input_stream(path) as stream:
-                    while b"\n" not in data:
-                        chunk = stream.read(read_bytes)
-                        if not chunk:
-                            break
-                        data += chunk
-                heads.append(data.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig"))
-            yield pd.DataFrame({"file": pdf["file"], "header": heads})
-
-    files = spark.read.text(path).inputFiles()
-    if not files:
-        return {}
-    names = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 256))
-    if _arrow_reads(files[0]):
-        heads = names.mapInPandas(first_lines, "file string, header string")
-    else:
-        heads = _first_lines_by_scan(spark, path)
-    headers = [row["header"] for row in heads.select("header").distinct().collect()]
-    if len(headers) == 1:
-        return {headers[0]: [path]}
-    groups: dict[str, list[str]] = {}
-    for row in heads.collect():
-        groups.setdefault(row["header"], []).append(unquote(row["file"]))
-    return groups
-
-
-def read_csv_text(spark: SparkSession, path: str, empty_as_missing: bool = True,
-                  stored_order: bool = False, trim: bool = True) -> DataFrame:
+
+def read_csv_text(spark: SparkSession, path: str | list[str], empty_as_missing: bool = True,
+                  stored_order: bool = False, trim: bool = True, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """All columns as text, bound by each file's header; missing markers become null.
 
     Files sharing a header are read together; groups with different headers
     are aligned by column name (a column absent from a group is null there).
-    ``trim`` strips blanks at both ends of each field; ``empty_as_missing``
+    ``trim`` strips spaces and tabs at both ends of each field; ``empty_as_missing``
     reads an empty field as null (an unquoted empty field always is).
     ``stored_order`` adds ``stored_pos``, the (file, block, line) order.
     """
     frames = []
     flag = "true" if trim else "false"
-    for _, files in sorted(file_headers(spark, path).items()):
-        df = (spark.read.options(**READ_OPTIONS).option("ignoreLeadingWhiteSpace", flag)
-              .option("ignoreTrailingWhiteSpace", flag).csv(sorted(files)))
-        if stored_order:
+    options = {**READ_OPTIONS, "ignoreLeadingWhiteSpace": flag, "ignoreTrailingWhiteSpace": flag}
+    heads, in_ranges = file_headers(spark, [path] if isinstance(path, str) else path)
+    ranges = F.sum(F.ceil(F.col("size") / range_bytes))
+    for row in heads.groupBy("header").agg(ranges.alias("ranges"), F.sum("size").alias("size")).orderBy("header").collect():
+        files = heads.where(F.col("header") == row.header)
+        if in_ranges:
+            # small files share tasks, but no fewer than can run at once
+            tasks = min(row.ranges, max(-(-row["size"] // range_bytes), spark.sparkContext.defaultParallelism))
+            schema = ", ".join("`{}` string".format(c.replace("`", "``")) for c in header_columns(row.header))
+            # a generator parses each record once, however often its fields are used
+            df = read_records(files, max(tasks, 1), range_bytes).select(
+                F.inline(F.array(F.from_csv("record", schema, options))),
+                F.struct("file", F.lit(0).cast("long").alias("block"), F.col("at").alias("row")).alias("stored_pos"))
+        else:
+            df = spark.read.options(**options).csv([unquote(f.file) for f in files.select("file").collect()])
             df = df.withColumn("stored_pos", F.struct(
                 F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
                 F.monotonically_increasing_id().alias("row")))
-        frames.append(df)
-    if not frames:
-        raise FileNotFoundError(f"no CSV files under {path}")
+        frames.append(df if stored_order else df.drop("stored_pos"))
     df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
     cleaned = []
     for c in df.columns:
         if c == "stored_pos":
             cleaned.append(F.col(c))
             continue
-        v = F.trim(F.col(f"`{c}`")) if trim else F.col(f"`{c}`")  # blanks inside quotes too
+        v = F.trim(F.col(f"`{c}`"), F.lit(" \t")) if trim else F.col(f"`{c}`")  # blanks inside quotes too
         missing = v.isin(*MISSING_MARKERS)
         if empty_as_missing:
             missing = missing | (v == F.lit(""))
@@ -181,6 +182,11 @@ def load_csv_table(spark: SparkSession, path: str, table: str, columns=None, sto
     return type_columns(read_csv_text(spark, path, empty_as_missing, stored_order, trim), table, columns)
 
 
+def write_quarantine(quarantine: DataFrame, path: str) -> None:
+    """Write rows with unreadable values as CSV, the names of their columns separated by blanks."""
+    write_csv(quarantine.withColumn("bad_columns", F.array_join("bad_columns", " ")), path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header to ``path``, replacing earlier output there.
 

@@ -1,10 +1,16 @@
 """Written tables read back as they were, and fields as exports spell them."""
 
 import datetime as dt
+import io
+import random
+
+import pytest
+from pyspark.sql import functions as F
 
 from assayqc.plans.code_list import code_list_errors
 from assayqc.plans.incremental import append_code_list_errors, part_names
 from assayqc.sources.csv import read_csv_text, write_csv
+from assayqc.sources.csv_ranges import records_of_range
 from assayqc.sources.tables import read_table
 from tests.conftest import assert_same_rows, folder, spark_rows
 
@@ -33,3 +39,48 @@ def test_copies_on_both_sides_of_a_batch(spark, scratch):
         append_code_list_errors(spark, f"{scratch}/report", batches[i], *rest, i)
     got = spark.read.parquet(*[f"{scratch}/report/part={n}" for n in part_names(spark, f"{scratch}/report")])
     assert_same_rows(spark_rows(got), spark_rows(code_list_errors(tests, *rest)))
+
+
+def test_every_record_is_read_by_one_range():
+    # made-up records of quoted line breaks, doubled quotes and a missing last line end
+    data = b'h,"e\nad"\n' + b'"a\n",1\r\n"""\n""",2\n\n3,"x\n\ny"""\n' * 4 + b'4,"\n"'
+    whole, borders, _ = records_of_range(io.BytesIO(data), 0, len(data), 0)
+    expected = [whole[a:b] for a, b in zip(borders, borders[1:])]
+    assert len(expected) == 17 and b"".join(expected) == data[9:]
+    for size in range(1, len(data)):
+        found = []
+        for low in range(0, len(data), size):
+            got, at, start = records_of_range(io.BytesIO(data), low, min(low + size, len(data)), data[:low].count(b'"') % 2)
+            found += [(start + a, got[a:b]) for a, b in zip(at, at[1:])]
+        assert [r for _, r in found] == expected
+        assert all(data[a:].startswith(r) for a, r in found)
+    with pytest.raises(ValueError, match="inside quotes"):
+        records_of_range(io.BytesIO(data + b'"'), 0, len(data) + 1, 0)
+
+
+# made-up records: line breaks, quotes and commas inside fields, missing and empty values, records longer than a range
+def test_ranges_give_the_records_of_whole_files(spark, scratch):
+    dice = random.Random(5)
+    pieces = ["a", "é", '"', ",", "\n", "\r\n", " ", "\t", "NA", "0021", "x" * 90]
+    rows = [(i, *("".join(dice.choices(pieces, k=dice.randrange(5))) or dice.choice([None, ""]) for _ in range(2)))
+            for i in range(400)]
+    for name, end, columns in (("a", "\n", "n,t,u"), ("b", "\r\n", "u,n,t,more"), ("c", "\n", "n,t,u")):
+        with open(f"{scratch}/{name}.csv", "w", newline="") as out:
+            order = {c: i for i, c in enumerate("ntu")}
+            field = lambda v: "" if v is None else '"{}"'.format(v.replace('"', '""')) if isinstance(v, str) else str(v)
+            lines = [",".join(field(r[order[c]]) if c in order else "0" for c in columns.split(",")) for r in rows]
+            out.write(end.join([columns, *lines]) + end * (name != "c"))
+    clean = lambda v: None if v is None else v.strip(" \t") if v.strip(" \t") not in ("NA", "") else None
+    expected = [(str(n), clean(t), clean(u)) for n, t, u in rows] * 3
+    for size in (700, 1 << 20):
+        got = read_csv_text(spark, scratch, stored_order=True, range_bytes=size)
+        assert_same_rows(spark_rows(got.select("n", "t", "u")), expected, size)
+        order = [int(r.n) for r in got.where(F.col("stored_pos.file").endswith("a.csv")).orderBy("stored_pos").collect()]
+        assert order == list(range(400))
+
+
+def test_a_large_file_is_read_by_several_tasks(spark, scratch):
+    with open(f"{scratch}/log.csv", "w") as out:
+        out.write("n,t\n" + "".join(f'{i},"line\nbreak"\n' for i in range(20_000)))
+    rows = read_csv_text(spark, f"{scratch}/log.csv", range_bytes=40_000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in rows) == 20_000 and len(rows) > 4 and max(r["count"] for r in rows) < 10_000
