@@ -1,11 +1,15 @@
 """Passages that occur more than once, found in suffix arrays and removed.
 
-A byte goes when a string of LENGTH bytes covers it that also starts elsewhere. Every such window of a text is
+A byte goes when a string of a given length covers it that also starts elsewhere. Every such window of a text is
 assigned to its anchor, the 32 bytes in it with the smallest hash, so equal windows have equal anchors. Successive
 windows with one anchor form a context, the bytes they cover. Contexts are counted first: only those whose anchor
 occurs again go on, each different one once, with its number of copies. Those of one anchor are sorted together in a
 suffix array; neighbours in it that agree over a whole window are the repeated strings.
 
+A line that very many texts share would bring all their contexts together. Such groups are divided first: a context's
+windows are halved by their distance from the anchor, and those of one half share more bytes around it, by which they
+are grouped anew. Parts that are equal as a whole need no sorting, and parts that nothing resembles drop out.
+
 The suffix array is built by linear grouping. Suffixes are grouped by their Lyndon prefixes, from the largest group
 down: each suffix extends the group of the previous smaller one, which its pointer names. Then the groups are filled
 in ascending order, each suffix placing those before it along the pointers. Its symbols are blocks of eight bytes
@@ -14,6 +18,8 @@ counted from the anchor, and the up to eight bytes at both ends of a window are
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -27,12 +33,10 @@ from assayqc.sources.tables import table_path
 LENGTH = 400
 GRAM = 32
 BLOCK = 8
-WHOLE = LENGTH // BLOCK - 1   # whole blocks in any window
 
-# Bytes sorted in one suffix array, and different contexts of one anchor that go to one task. The windows of an
-# anchor with more of them, such as a line that very many texts share, are grouped one by one instead.
+# Bytes sorted in one suffix array, and different contexts that are sorted together; larger groups are divided.
 SORTED_BYTES = 2_000_000
-ANCHOR_CONTEXTS = 1_000
+GROUP_CONTEXTS = 1_000
 
 
 def suffix_array(text: list[int]) -> list[int]:
@@ -92,9 +96,9 @@ def suffix_array(text: list[int]) -> list[int]:
     return order
 
 
-def contexts(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def contexts(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first window, number of windows, place of the anchor) of each context, covering every window of the text."""
-    n = len(text) - LENGTH + 1
+    n = len(text) - length + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3
     code = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
@@ -103,7 +107,7 @@ def contexts(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     code = (code ^ (code >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     # the place in the low bits makes the first of equal hashes the smallest
     low = (code & ~np.uint64(0xFFFFFFFF)) | np.arange(len(code), dtype=np.uint64)
-    size, span = 1, LENGTH - GRAM + 1
+    size, span = 1, length - GRAM + 1
     while 2 * size <= span:
         low = np.minimum(low[:-size], low[size:])
         size *= 2
@@ -117,21 +121,23 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
-def _list_contexts(batches):
+def _list_contexts(length: int):
     """(who, twin, at, n, lead, anchor, context) for each context of rows of (who, twin, text)."""
-    digest = xxhash.xxh3_64_intdigest
-    for batch in batches:
-        row, columns = [], ([], [], [], [], [])
-        for i, text in enumerate(batch.column(2).cast(pa.large_binary()).to_pylist()):
-            for at, n, anchor in zip(*(c.tolist() for c in contexts(text or b"")), strict=True):
-                row.append(i)
-                for column, value in zip(columns, (at, n, anchor - at, _signed(digest(text[anchor:anchor + GRAM])),
-                                                   _signed(digest(text[at:at + n + LENGTH - 1]))), strict=True):
-                    column.append(value)
-        taken = batch.select([0, 1]).take(pa.array(row, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*taken.columns, *(pa.array(c, pa.int32()) for c in columns[:3]),
-                                          *(pa.array(c, pa.int64()) for c in columns[3:])],
-                                         names=["who", "twin", "at", "n", "lead", "anchor", "context"])
+    def run(batches):
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            row, columns = [], ([], [], [], [], [])
+            for i, text in enumerate(batch.column(2).cast(pa.large_binary()).to_pylist()):
+                for at, n, anchor in zip(*(c.tolist() for c in contexts(text or b"", length)), strict=True):
+                    row.append(i)
+                    for column, value in zip(columns, (at, n, anchor - at, _signed(digest(text[anchor:anchor + GRAM])),
+                                                       _signed(digest(text[at:at + n + length - 1]))), strict=True):
+                        column.append(value)
+            taken = batch.select([0, 1]).take(pa.array(row, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*taken.columns, *(pa.array(c, pa.int32()) for c in columns[:3]),
+                                              *(pa.array(c, pa.int64()) for c in columns[3:])],
+                                             names=["who", "twin", "at", "n", "lead", "anchor", "context"])
+    return run
 
 
 def _words_of_eight(data: np.ndarray) -> np.ndarray:
@@ -140,12 +146,13 @@ def _words_of_eight(data: np.ndarray) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(data)].copy().view("<u8").ravel()
 
 
-def repeated_windows(texts: list[bytes], leads: np.ndarray, copies: np.ndarray) -> list[np.ndarray]:
+def repeated_windows(texts: list[bytes], leads: np.ndarray, copies: np.ndarray, length: int) -> list[np.ndarray]:
     """For each different context, whether each of its windows occurs twice or more among all of them.
 
     ``leads`` are the bytes before each context's anchor, ``copies`` how often the context occurs.
     """
-    windows = np.array([len(t) - LENGTH + 1 for t in texts])
+    whole_blocks = length // BLOCK - 1   # in any window
+    windows = np.array([len(t) - length + 1 for t in texts])
     starts = np.cumsum([0, *map(len, texts)])
     data = np.frombuffer(b"".join(texts), np.uint8)
     words = _words_of_eight(data)
@@ -160,12 +167,13 @@ def repeated_windows(texts: list[bytes], leads: np.ndarray, copies: np.ndarray)
     symbols[at] = np.unique(words[place], return_inverse=True)[1] + 2
     symbols[-1] = 0
     whole = np.full(len(symbols), -1)
-    whole[at[number + WHOLE <= blocks[owner]]] = np.flatnonzero(number + WHOLE <= blocks[owner])
+    enough = number + whole_blocks <= blocks[owner]
+    whole[at[enough]] = np.flatnonzero(enough)
 
     order = np.array(suffix_array(symbols.tolist()))
     order = order[whole[order] >= 0]
     same = np.arange(1, len(order))
-    for i in range(WHOLE):
+    for i in range(whole_blocks):
         same = same[symbols[order[same - 1] + i] == symbols[order[same] + i]]
     differs = np.ones(len(order), bool)
     differs[same] = False
@@ -179,7 +187,7 @@ def repeated_windows(texts: list[bytes], leads: np.ndarray, copies: np.ndarray)
         good = (inner >= 0) & (inner < windows[owner[block]])
         start, of, groups = start[good], owner[block][good], cluster[good]
         head = np.uint64((1 << 8 * before) - 1)
-        ends = (words[start] & head) | (words[start + LENGTH - BLOCK] & ~head)
+        ends = (words[start] & head) | (words[start + length - BLOCK] & ~head)
         if len(start):
             by = np.lexsort((ends, groups))
             new = np.append(True, (groups[by][1:] != groups[by][:-1]) | (ends[by][1:] != ends[by][:-1]))
@@ -188,49 +196,117 @@ def repeated_windows(texts: list[bytes], leads: np.ndarray, copies: np.ndarray)
     return np.split(flat, offset[1:])
 
 
-def _sort_contexts(batches):
-    """(anchor, context, runs) for each context with repeated windows, from rows sorted by anchor."""
-    held, size, last = [], 0, None
-
-    def flush():
-        anchors, ids, leads, copies, texts = zip(*held, strict=True)
+def _sort_contexts(length: int):
+    """(anchor, context, runs) for each part with repeated windows, from rows of PART sorted by group."""
+    def flush(held):
+        _, anchors, ids, leads, copies, lows, texts = zip(*held, strict=True)
         rows = []
-        for anchor, context, marks in zip(anchors, ids, repeated_windows(texts, np.array(leads), np.array(copies)),
-                                          strict=True):
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], marks.astype(np.int8), [0]]))).tolist()
+        for anchor, context, low, marks in zip(
+                anchors, ids, lows, repeated_windows(texts, np.array(leads), np.array(copies), length), strict=True):
+            edges = (np.flatnonzero(np.diff(np.concatenate([[0], marks.astype(np.int8), [0]]))) + low).tolist()
             if edges:
                 rows.append((anchor, context, [{"low": a, "high": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]))
         columns = zip(*rows, strict=True) if rows else ([], [], [])
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _RUN.values(), strict=True)],
                                           names=list(_RUN))
 
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if size >= SORTED_BYTES and row[0] != last:
-                yield flush()
-                held, size = [], 0
-            held.append(row)
-            size, last = size + len(row[-1]), row[0]
-    if held:
-        yield flush()
+    def run(batches):
+        held, size, last = [], 0, None
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if size >= SORTED_BYTES and row[0] != last:
+                    yield flush(held)
+                    held, size = [], 0
+                held.append(row)
+                size, last = size + len(row[-1]), row[0]
+        if held:
+            yield flush(held)
+    return run
 
 
 _RUN = {"anchor": pa.int64(), "context": pa.int64(),
         "runs": pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))}
 _RUNS = "anchor long, context long, runs array<struct<low: int, high: int>>"
 
-
-def _list_windows(batches):
-    """A row with its own hashes for each window of the contexts."""
-    for batch in batches:
-        for anchor, context, _, copies, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            codes = [xxhash.xxh3_128_digest(text[i:i + LENGTH]) for i in range(len(text) - LENGTH + 1)]
-            n = len(codes)
-            pair = np.frombuffer(b"".join(codes), "<i8").reshape(-1, 2)
+def _cut_shared(length: int, anchors: np.ndarray):
+    """(anchor, context, lead, bytes) of each context that has one of these anchors, from rows of (text)."""
+    def run(batches):
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            columns = [], [], [], []
+            for text in batch.column(0).cast(pa.large_binary()).to_pylist():
+                for at, n, place in zip(*(c.tolist() for c in contexts(text or b"", length)), strict=True):
+                    anchor = _signed(digest(text[place:place + GRAM]))
+                    i = np.searchsorted(anchors, anchor)
+                    if i < len(anchors) and anchors[i] == anchor:
+                        part = text[at:at + n + length - 1]
+                        for column, value in zip(columns, (anchor, _signed(digest(part)), place - at, part), strict=True):
+                            column.append(value)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, anchor)), pa.array(np.full(n, context)), pa.array(np.arange(n, dtype=np.int32)),
-                 pa.array(np.full(n, copies)), pa.array(pair[:, 0].copy()), pa.array(pair[:, 1].copy())],
-                names=["anchor", "context", "low", "copies", "a", "b"])
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)],
+                names=["anchor", "context", "lead", "bytes"])
+    return run
+
+
+# Part of a context: its group, the context it belongs to, the bytes before its anchor, how often the part occurs, and
+# the place of its first window in the context.
+PART = "group long, anchor long, context long, lead int, copies long, low int, bytes binary"
+PARTS = ["group", "anchor", "context", "lead", "copies", "low", "bytes"]
+
+
+def _halve(length: int, width: int):
+    """The windows of each part by their distance from the anchor, in steps of ``width``; ``same`` tells equal parts."""
+    def run(batches):
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            rows = []
+            for group, anchor, context, lead, copies, low, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                least = lead - (len(text) - length)
+                for step in range(least // width, lead // width + 1):
+                    near, far = step * width, min(step * width + width - 1, length - GRAM)
+                    first, last = lead - min(far, lead), lead - max(near, least)
+                    # what all windows at these distances share, whichever of them the part has
+                    core = text[lead - near:lead - far + length]
+                    part = text[first:last + length]
+                    rows.append((_signed(digest(core, (group ^ step) & (1 << 64) - 1)), anchor, context, lead - first, copies,
+                                 low + first, part, _signed(digest(part)), last - first + 1))
+            types = [pa.int64()] * 3 + [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32()]
+            columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                             names=[*PARTS, "same", "n"])
+    return run
+
+
+def _sorted_runs(parts: DataFrame, length: int) -> DataFrame:
+    return (parts.select(PARTS).repartition("group").sortWithinPartitions("group")
+            .mapInArrow(_sort_contexts(length), _RUNS))
+
+
+def _divided_runs(texts: DataFrame, anchors: list[int], length: int) -> DataFrame:
+    """Repeated runs of the contexts of very common anchors, which are divided until they can be sorted.
+
+    Each anchor has over GROUP_CONTEXTS different contexts, so the list takes at most a byte for some 30 kB of text.
+    """
+    found, width = [], 1 << (length - GRAM).bit_length()
+    large = (texts.select("text").mapInArrow(_cut_shared(length, np.sort(np.array(anchors, np.int64))),
+                                             "anchor long, context long, lead int, bytes binary")
+             .groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.first(F.struct("lead", "bytes")).alias("e"))
+             .select(F.col("anchor").alias("group"), "anchor", "context", "copies", "e.*", F.lit(0).alias("low"))
+             .select(PARTS).checkpoint())
+    while not large.isEmpty():
+        width //= 2
+        halves = large.mapInArrow(_halve(length, width), f"{PART}, same long, n int").checkpoint()
+        different = halves.groupBy("group", "same").agg(
+            F.sum("copies").alias("copies"), F.first(F.struct("anchor", "context", "lead", "low", "bytes")).alias("e"))
+        groups = (different.groupBy(F.expr("~group").alias("g")).agg(F.count("*").alias("members"))
+                  .where("members > 1"))
+        again = different.where("copies > 1").select(F.expr("~group").alias("g"), F.expr("~same").alias("s"))
+        found.append(halves.join(again, (F.expr("~group") == F.col("g")) & (F.expr("~same") == F.col("s")), "left_semi")
+                     .select("anchor", "context", F.array(F.struct("low", (F.col("low") + F.col("n")).alias("high"))).alias("runs")))
+        left = different.join(groups, F.expr("~group") == F.col("g")).select("group", "copies", "e.*", "members").checkpoint()
+        found.append(_sorted_runs(left.where(F.col("members") <= GROUP_CONTEXTS), length))
+        large = left.where(F.col("members") > GROUP_CONTEXTS).select(PARTS)
+    return reduce(DataFrame.unionByName, found).groupBy("anchor", "context").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
 def _row_hashes():
@@ -243,34 +319,24 @@ def _same_row():
     return (who == F.col("who")) & (twin == F.col("twin"))
 
 
-def _repeated_runs(texts: DataFrame, listed: DataFrame) -> DataFrame:
+def _repeated_runs(texts: DataFrame, listed: DataFrame, length: int) -> DataFrame:
     """(anchor, context, runs): each run of windows, counted from the context's first, that occur again."""
     different = (listed.groupBy("anchor", "context")
                  .agg(F.count("*").alias("copies"), F.min(F.struct("who", "twin", "at", "n", "lead")).alias("e")))
     again = (different.groupBy(F.expr("~anchor").alias("same"))
-             .agg(F.sum("copies").alias("total"), F.count("*").alias("contexts")).where("total > 1"))
+             .agg(F.sum("copies").alias("total"), F.count("*").alias("members")).where("total > 1"))
+    common = [~r.same for r in again.where(F.col("members") > GROUP_CONTEXTS).select("same").toLocalIterator()]
+    again = again.where(F.col("members") <= GROUP_CONTEXTS)
     wanted = (different.join(again, F.expr("~anchor") == F.col("same"))
               .groupBy("e.who", "e.twin").agg(F.collect_list(F.struct(
-                  "anchor", "context", "e.lead", "copies", "e.at", "e.n", "contexts")).alias("parts")))
+                  "anchor", "context", "e.lead", "copies", "e.at", "e.n")).alias("parts")))
     cut = (texts.join(wanted, _same_row())
            .select(F.explode(F.expr(
-               f"transform(parts, p -> struct(p as p, substring(binary(text), p.at + 1, p.n + {LENGTH - 1}) as bytes))"))
+               f"transform(parts, p -> struct(p as p, substring(binary(text), p.at + 1, p.n + {length - 1}) as bytes))"))
                .alias("c"))
-           .select("c.p.anchor", "c.p.context", "c.p.lead", "c.p.copies", "c.bytes", "c.p.contexts"))
-    few = F.col("contexts") <= ANCHOR_CONTEXTS
-    sorted_runs = (cut.where(few).drop("contexts").repartition("anchor").sortWithinPartitions("anchor")
-                   .mapInArrow(_sort_contexts, _RUNS))
-    single = cut.where(~few).drop("contexts").mapInArrow(
-        _list_windows, "anchor long, context long, low int, copies long, a long, b long")
-    twice = (single.groupBy(F.expr("~a").alias("x"), F.expr("~b").alias("y")).agg(F.sum("copies").alias("total"))
-             .where("total > 1"))
-    single_runs = (single.join(twice, (F.expr("~a") == F.col("x")) & (F.expr("~b") == F.col("y")))
-                   .groupBy("anchor", "context").agg(F.collect_set("low").alias("at"))
-                   .withColumn("after", F.transform("at", lambda x: x + 1))
-                   .withColumn("low", F.array_sort(F.array_except("at", "after")))
-                   .withColumn("high", F.array_sort(F.array_except("after", "at")))
-                   .select("anchor", "context", F.arrays_zip("low", "high").alias("runs")))
-    return sorted_runs.unionByName(single_runs)
+           .select(F.col("c.p.anchor").alias("group"), "c.p.*", F.lit(0).alias("low"), "c.bytes"))
+    runs = _sorted_runs(cut, length)
+    return runs.unionByName(_divided_runs(texts, common, length)) if common else runs
 
 
 def _remove(batches):
@@ -296,21 +362,23 @@ def _remove(batches):
             names=["key", "n_bytes", "spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """(key, n_bytes, spans, kept) of every row: its size, the byte ranges removed, and the bytes that stay.
 
-    All copies of a repeated passage go. Missing texts count as empty; texts below LENGTH bytes stay whole. Rows are
-    told apart by key and text, so repeated rows and missing keys are safe.
+    All copies of a repeated passage of at least ``length`` bytes, a multiple of eight, go. Missing texts count as
+    empty; shorter texts stay whole. Rows are told apart by key and text, so repeated rows and missing keys are safe.
     """
+    if length % BLOCK or length < 2 * GRAM:
+        raise ValueError(f"length must be a multiple of {BLOCK} from {2 * GRAM} on")
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     who, twin = _row_hashes()
     listed = texts.select(who.alias("who"), twin.alias("twin"), "text").mapInArrow(
-        _list_contexts, "who long, twin long, at int, n int, lead int, anchor long, context long").checkpoint()
-    runs = _repeated_runs(texts, listed).select(F.expr("~anchor").alias("x"), F.expr("~context").alias("y"), "runs")
+        _list_contexts(length), "who long, twin long, at int, n int, lead int, anchor long, context long").checkpoint()
+    runs = _repeated_runs(texts, listed, length).select(F.expr("~anchor").alias("x"), F.expr("~context").alias("y"), "runs")
     spans = (listed.join(runs, (F.expr("~anchor") == F.col("x")) & (F.expr("~context") == F.col("y")))
              .select("who", "twin", F.expr(
-                 f"transform(runs, r -> struct(at + r.low as start, at + r.high + {LENGTH - 1} as end))").alias("found"))
+                 f"transform(runs, r -> struct(at + r.low as start, at + r.high + {length - 1} as end))").alias("found"))
              .groupBy("who", "twin").agg(F.flatten(F.collect_list("found")).alias("spans")))
     out = StructType([texts.schema["key"], *StructType.fromDDL(
         "n_bytes long, spans array<struct<start: int, end: int>>, kept binary")])

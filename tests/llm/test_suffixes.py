@@ -18,13 +18,13 @@ def test_suffix_arrays():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def slow_kept(texts):
-    count = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
+def slow_kept(texts, length):
+    count = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
     for t in texts:
         gone = bytearray(len(t))
-        for i in range(len(t) - 399):
-            if count[t[i:i + 400]] > 1:
-                gone[i:i + 400] = b"\1" * 400
+        for i in range(len(t) - length + 1):
+            if count[t[i:i + length]] > 1:
+                gone[i:i + length] = b"\1" * length
         yield bytes(b for b, g in zip(t, gone, strict=True) if not g), gone
 
 
@@ -39,15 +39,15 @@ def sample_texts():
     return texts
 
 
-@pytest.mark.parametrize("most", [suffixes.ANCHOR_CONTEXTS, 2])
-def test_removed_bytes(spark, monkeypatch, most):
-    monkeypatch.setattr(suffixes, "ANCHOR_CONTEXTS", most)
+@pytest.mark.parametrize("length, most", [(400, suffixes.GROUP_CONTEXTS), (400, 2), (240, 1), (64, 3)])
+def test_removed_bytes(spark, monkeypatch, length, most):
+    monkeypatch.setattr(suffixes, "GROUP_CONTEXTS", most)
     texts = sample_texts()
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(0, None, "y"), (7, texts[7], "z"), (None, texts[20], "no id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
     expected = Counter((r[0], len(k) + sum(g), k, sum(1 for part in bytes(g).split(b"\0") if part))
-                       for r, (k, g) in zip(rows, slow_kept([(r[1] or "").encode() for r in rows]), strict=True))
-    got = Counter((r.doc_id, r.n_bytes, bytes(r.kept), len(r.spans)) for r in remove_repeats(docs).collect())
+                       for r, (k, g) in zip(rows, slow_kept([(r[1] or "").encode() for r in rows], length), strict=True))
+    got = Counter((r.doc_id, r.n_bytes, bytes(r.kept), len(r.spans)) for r in remove_repeats(docs, length=length).collect())
     assert got == expected
 
 
