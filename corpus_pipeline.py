@@ -20,6 +20,9 @@ from assayqc.llm.suffixes import remove_repeats
 from assayqc.session import fresh_work_dir
 from assayqc.sources.tables import table_path
 
+# Texts of fifty words have at least this many bytes, all but one in a hundred.
+PASSAGE_BYTES = 240
+
 
 def _marked(docs: DataFrame) -> DataFrame:
     return docs.withColumn("mark", F.xxhash64("doc_id", "text"))
@@ -49,7 +52,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that occur more than once; a missing text becomes empty."""
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    kept = remove_repeats(docs.select(F.struct(*others).alias("row"), "text"), "row").withColumn(
+    kept = remove_repeats(docs.select(F.struct(*others).alias("row"), "text"), "row", length=PASSAGE_BYTES).withColumn(
         "text", F.make_valid_utf8(F.col("kept").cast("string")))
     made = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select(*[made.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
