@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from assayqc.llm.texts import small_batches
 from assayqc.session import checkpoint_root
 from assayqc.sources.tables import table_path
 
@@ -35,7 +36,7 @@ GRAM = 32
 BLOCK = 8
 
 # Bytes sorted in one suffix array, and different contexts that are sorted together; larger groups are divided.
-SORTED_BYTES = 2_000_000
+SORTED_BYTES = 500_000
 GROUP_CONTEXTS = 1_000
 
 
@@ -125,7 +126,7 @@ def _list_contexts(length: int):
     """(who, twin, at, n, lead, anchor, context) for each context of rows of (who, twin, text)."""
     def run(batches):
         digest = xxhash.xxh3_64_intdigest
-        for batch in batches:
+        for batch in small_batches(batches):
             row, columns = [], ([], [], [], [], [])
             for i, text in enumerate(batch.column(2).cast(pa.large_binary()).to_pylist()):
                 for at, n, anchor in zip(*(c.tolist() for c in contexts(text or b"", length)), strict=True):
@@ -232,7 +233,7 @@ def _cut_shared(length: int, anchors: np.ndarray):
     """(anchor, context, lead, bytes) of each context that has one of these anchors, from rows of (text)."""
     def run(batches):
         digest = xxhash.xxh3_64_intdigest
-        for batch in batches:
+        for batch in small_batches(batches):
             columns = [], [], [], []
             for text in batch.column(0).cast(pa.large_binary()).to_pylist():
                 for at, n, place in zip(*(c.tolist() for c in contexts(text or b"", length)), strict=True):
@@ -258,7 +259,7 @@ def _halve(length: int, width: int):
     """The windows of each part by their distance from the anchor, in steps of ``width``; ``same`` tells equal parts."""
     def run(batches):
         digest = xxhash.xxh3_64_intdigest
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for group, anchor, context, lead, copies, low, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 least = lead - (len(text) - length)

@@ -49,6 +49,11 @@ def chunks(text: str) -> list[str]:
     return [first, *[" " + c for c in rest]] if first else [" " + c for c in rest]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most BATCH_ROWS at a time."""
+    return (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS))
+
+
 def map_texts(rows: DataFrame, key: str, text: str, schema: str,
               columns: Callable[[], Callable[[list[bytes | None]], list]]) -> DataFrame:
     """Key and derived columns of each row.
@@ -62,7 +67,7 @@ def map_texts(rows: DataFrame, key: str, text: str, schema: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = columns()
-        for batch in (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS)):
+        for batch in small_batches(batches):
             if batch.num_rows:
                 made = convert(batch.column(1).cast(pa.large_binary()).to_pylist())
                 yield pa.RecordBatch.from_arrays(
