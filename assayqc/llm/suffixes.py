@@ -232,14 +232,13 @@ _RUNS = "anchor long, context long, runs array<struct<low: int, high: int>>"
 def _cut_shared(length: int, anchors: np.ndarray):
     """(anchor, context, lead, bytes) of each context that has one of these anchors, from rows of (text)."""
     def run(batches):
-        digest = xxhash.xxh3_64_intdigest
+        digest, shared = xxhash.xxh3_64_intdigest, set(anchors.tolist())
         for batch in small_batches(batches):
             columns = [], [], [], []
             for text in batch.column(0).cast(pa.large_binary()).to_pylist():
                 for at, n, place in zip(*(c.tolist() for c in contexts(text or b"", length)), strict=True):
                     anchor = _signed(digest(text[place:place + GRAM]))
-                    i = np.searchsorted(anchors, anchor)
-                    if i < len(anchors) and anchors[i] == anchor:
+                    if anchor in shared:
                         part = text[at:at + n + length - 1]
                         for column, value in zip(columns, (anchor, _signed(digest(part)), place - at, part), strict=True):
                             column.append(value)
@@ -286,10 +285,10 @@ def _sorted_runs(parts: DataFrame, length: int) -> DataFrame:
 def _divided_runs(texts: DataFrame, anchors: list[int], length: int) -> DataFrame:
     """Repeated runs of the contexts of very common anchors, which are divided until they can be sorted.
 
-    Each anchor has over GROUP_CONTEXTS different contexts, so the list takes at most a byte for some 30 kB of text.
+    Each anchor has over GROUP_CONTEXTS different contexts, so the driver holds at most a byte for some 30 kB of text.
     """
     found, width = [], 1 << (length - GRAM).bit_length()
-    large = (texts.select("text").mapInArrow(_cut_shared(length, np.sort(np.array(anchors, np.int64))),
+    large = (texts.select("text").mapInArrow(_cut_shared(length, np.array(anchors, np.int64)),
                                              "anchor long, context long, lead int, bytes binary")
              .groupBy("anchor", "context").agg(F.count("*").alias("copies"), F.first(F.struct("lead", "bytes")).alias("e"))
              .select(F.col("anchor").alias("group"), "anchor", "context", "copies", "e.*", F.lit(0).alias("low"))
