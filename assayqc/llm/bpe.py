@@ -14,6 +14,7 @@ import codecs
 import functools
 import math
 import os
+import struct
 from collections.abc import Iterable, Iterator
 from os.path import join
 
@@ -56,7 +57,8 @@ class MergeTransducer:
         start = ((b"", -1, ()),)
         self._numbers = {start: 0}
         self._states = [start]
-        self._steps: list[dict[int, tuple[tuple[int, ...], int]]] = [{}]
+        # By state * 256 + byte: tokens sent out and the next state.
+        self._steps: dict[int, tuple[tuple[int, ...], int]] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge makes this one."""
@@ -115,47 +117,52 @@ class MergeTransducer:
             token = self.ranks.get(part)
             if token is not None and self.apart(before, token):
                 readings.append((b"", token, (*waiting, token)))
-        common, first = 0, readings[0][2]
-        for agreed in zip(*(r[2] for r in readings), strict=False):
-            if agreed.count(agreed[0]) < len(agreed):
+        # The least and the greatest agree on exactly what all agree on.
+        least, greatest = min(r[2] for r in readings), max(r[2] for r in readings)
+        common = 0
+        for one, other in zip(least, greatest, strict=False):
+            if one != other:
                 break
             common += 1
-        following = tuple((part, before, waiting[common:]) for part, before, waiting in readings) if common else (
-            tuple(readings))
-        if following not in self._numbers:
-            self._numbers[following] = len(self._states)
+        if common:
+            readings = [(part, before, waiting[common:]) for part, before, waiting in readings]
+        following = tuple(readings)
+        number = self._numbers.setdefault(following, len(self._states))
+        if number == len(self._states):
             self._states.append(following)
-            self._steps.append({})
-        self._steps[state][byte] = made = (first[:common], self._numbers[following])
+        self._steps[state << 8 | byte] = made = (least[:common], number)
         return made
 
     def encode(self, word: bytes) -> list[int]:
         if len(self._states) > self.max_states:
             self._reset()
         out: list[int] = []
-        state, steps = 0, self._steps
+        state, step = 0, self._steps.get
         for byte in word:
-            sent, state = steps[state].get(byte) or self._step(state, byte)
+            sent, state = step(state << 8 | byte) or self._step(state, byte)
             if sent:
                 out += sent
         return out + [t for part, _, waiting in self._states[state] if not part for t in waiting]
 
 
 class TextEncoder:
-    """Splits texts by the pattern and encodes each piece; repeated chunks are looked up."""
+    """Splits texts by the pattern and encodes each piece; repeated chunks and words are looked up."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.words = regex.compile(pattern)
         self.transducer = MergeTransducer(ranks)
         self.known: dict[str, bytes] = {}
 
+    def _word(self, word: str) -> bytes:
+        ids = self.transducer.encode(word.encode())
+        self.known[word] = made = struct.pack(f"<{len(ids)}I", *ids)
+        return made
+
     def _chunk(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for word in self.words.findall(chunk):
-            ids += self.transducer.encode(word.encode())
         if len(self.known) >= MAX_CHUNKS:
             self.known.clear()
-        self.known[chunk] = made = np.array(ids, "<u4").tobytes()
+        known = self.known.get
+        self.known[chunk] = made = b"".join([known(w) or self._word(w) for w in self.words.findall(chunk)])
         return made
 
     def encode(self, text: str) -> bytes:
