@@ -8,6 +8,8 @@ features, and label propagation on the code co-occurrence graph by joins.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -203,29 +205,36 @@ def code_edges(activity: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFra
     return weighted.where(F.col("w") >= min_jaccard).select("code_a", "code_b", "tests", "w")
 
 
-def settle_communities(codes: list[str], edges: list[tuple[str, str, float]]) -> dict[str, str]:
-    """Label of each code by label propagation that ends by itself.
+def settle_communities(codes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(code, label) by label propagation that ends by itself.
 
-    One code after the other changes to the label with the greatest edge
-    weight among its neighbours (ties to the smaller label), if that outweighs
-    the neighbours it shares a label with. So the weight of edges within
-    communities only grows. Weights are counted in billionths, which makes
-    sums exact.
+    A code wants the label with the greatest edge weight among its neighbours (ties to the smaller label), if that
+    outweighs the neighbours it shares a label with. Of neighbours that want to change in the same round only the one
+    whose turn it is, by a hash, does. So the weight of edges within communities grows with each change, and in the end no
+    code wants another label. Weights are counted in billionths, which makes sums exact. Labels and edges stay
+    tables; only whether a round changed anything reaches the driver.
     """
-    near: dict[str, dict[str, int]] = {c: {} for c in codes}
-    for a, b, w in edges:
-        near[a][b] = near[b][a] = round(w * 1e9)
-    labels, moved = {c: c for c in codes}, True
-    while moved:
-        moved = False
-        for code in sorted(codes):
-            votes = {labels[code]: 0}
-            for other, w in near[code].items():
-                votes[labels[other]] = votes.get(labels[other], 0) + w
-            best = min(votes, key=lambda label: (-votes[label], label))
-            if votes[best] > votes[labels[code]]:
-                labels[code], moved = best, True
-    return labels
+    checkpoint_root(codes.sparkSession)
+    weight = F.round(F.col("w") * 1e9).cast("long").alias("weight")
+    near = (edges.select(F.col("code_a").alias("code"), F.col("code_b").alias("other"), weight)
+            .unionByName(edges.select(F.col("code_b").alias("code"), F.col("code_a").alias("other"), weight))).checkpoint()
+    labels = codes.select("code", F.col("code").alias("label")).checkpoint()
+    for turn in count():
+        votes = (near.join(labels.withColumnRenamed("code", "other"), "other")
+                 .groupBy("code", "label").agg(F.sum("weight").alias("votes")))
+        wishes = (votes.join(labels.withColumnRenamed("label", "own"), "code").groupBy("code")
+                  .agg(F.min(F.struct((-F.col("votes")).alias("against"), "label")).alias("best"),
+                       F.sum(F.when(F.col("label") == F.col("own"), F.col("votes")).otherwise(0)).alias("held"))
+                  .where(-F.col("best.against") > F.col("held"))
+                  .select("code", F.col("best.label").alias("wish"),
+                          F.struct(F.xxhash64("code", F.lit(turn)), "code").alias("place")).checkpoint())
+        if wishes.isEmpty():
+            return labels
+        waiting = (near.join(wishes, "code")
+                   .join(wishes.select(F.col("code").alias("other"), F.col("place").alias("first")), "other")
+                   .where(F.col("first") < F.col("place")).select("code").distinct())
+        labels = (labels.join(wishes.join(waiting, "code", "left_anti"), "code", "left")
+                  .select("code", F.coalesce("wish", "label").alias("label")).checkpoint())
 
 
 def error_code_communities(activity: DataFrame, min_jaccard: float = MIN_JACCARD) -> DataFrame:
@@ -233,15 +242,10 @@ def error_code_communities(activity: DataFrame, min_jaccard: float = MIN_JACCARD
 
     Edges join codes that appear in the same tests, weighted by Jaccard
     similarity (:func:`code_edges`). Codes without a strong enough edge form
-    their own community. Counting pairs is the large part and runs on Spark;
-    the graph has a node per error code, so its size is that of the suppliers'
-    catalogues however long the log is, and :func:`settle_communities` labels
-    it in place.
+    their own community.
     """
-    codes = [r[0] for r in activity.select(F.explode(trimmed_codes())).distinct().collect()]
-    edges = [tuple(r) for r in code_edges(activity, min_jaccard).select("code_a", "code_b", "w").collect()]
-    labels = activity.sparkSession.createDataFrame(
-        sorted(settle_communities(codes, edges).items()), "code string, label string")
+    codes = activity.select(F.explode(trimmed_codes()).alias("code")).distinct()
+    labels = settle_communities(codes, code_edges(activity, min_jaccard))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "label").select(F.col("code").alias("error_type_id"),
                                               F.col("label").alias("community"), "community_size")

@@ -94,10 +94,14 @@ def test_communities_are_stable(spark):
     _assert_stable(got, edges)
 
 
-def test_communities_settle_where_labels_could_swing():
+def test_communities_settle_where_labels_could_swing(spark):
     edges = [("0", "1", 1.0), ("0", "2", .25), ("0", "4", .25), ("0", "5", .5), ("1", "3", 1.0), ("1", "4", 1.0),
              ("1", "6", 1.0), ("2", "5", .5), ("2", "6", 1.0), ("3", "5", .5), ("4", "5", .75)]
-    _assert_stable(models.settle_communities([str(i) for i in range(7)], edges), edges)
+    codes = spark.createDataFrame([(str(i),) for i in range(8)], "code string")
+    labels = {r.code: r.label for r in models.settle_communities(
+        codes, spark.createDataFrame(edges, "code_a string, code_b string, w double")).collect()}
+    assert len(labels) == 8 and labels["7"] == "7"
+    _assert_stable(labels, edges)
 
 
 def test_every_plate_is_scored_and_every_forecast_is_for_next_month(spark):

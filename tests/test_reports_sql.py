@@ -23,6 +23,7 @@ REPORTS = {
                               "plate_error_rates_site_denominator", "combined_error_rates",
                               "instrument_site_components"],
     "assayqc.plans.history": ["site_at_test_time", "instrument_idle_periods", "rate_restatements"],
+    "assayqc.plans.scorecard": ["site_month_scorecard"],
 }
 CASES = [(m, n) for m, names in REPORTS.items() for n in names]
 
