@@ -209,10 +209,10 @@ def settle_communities(codes: DataFrame, edges: DataFrame) -> DataFrame:
     """(code, label) by label propagation that ends by itself.
 
     A code wants the label with the greatest edge weight among its neighbours (ties to the smaller label), if that
-    outweighs the neighbours it shares a label with. Of neighbours that want to change in the same round only the one
-    whose turn it is, by a hash, does. So the weight of edges within communities grows with each change, and in the end no
-    code wants another label. Weights are counted in billionths, which makes sums exact. Labels and edges stay
-    tables; only whether a round changed anything reaches the driver.
+    outweighs the neighbours it shares a label with. All codes change at once, but where one of two neighbours wants the
+    label that the other is about to leave, only the one whose turn it is, by a hash, does. So the weight of edges within
+    communities grows in every round, and in the end no code wants another label. Weights are counted in billionths,
+    which makes sums exact. Labels and edges stay tables; only whether a round changed anything reaches the driver.
     """
     checkpoint_root(codes.sparkSession)
     weight = F.round(F.col("w") * 1e9).cast("long").alias("weight")
@@ -222,17 +222,17 @@ def settle_communities(codes: DataFrame, edges: DataFrame) -> DataFrame:
     for turn in count():
         votes = (near.join(labels.withColumnRenamed("code", "other"), "other")
                  .groupBy("code", "label").agg(F.sum("weight").alias("votes")))
-        wishes = (votes.join(labels.withColumnRenamed("label", "own"), "code").groupBy("code")
+        wishes = (votes.join(labels.withColumnRenamed("label", "own"), "code").groupBy("code", "own")
                   .agg(F.min(F.struct((-F.col("votes")).alias("against"), "label")).alias("best"),
                        F.sum(F.when(F.col("label") == F.col("own"), F.col("votes")).otherwise(0)).alias("held"))
                   .where(-F.col("best.against") > F.col("held"))
-                  .select("code", F.col("best.label").alias("wish"),
+                  .select("code", "own", F.col("best.label").alias("wish"),
                           F.struct(F.xxhash64("code", F.lit(turn)), "code").alias("place")).checkpoint())
         if wishes.isEmpty():
             return labels
-        waiting = (near.join(wishes, "code")
-                   .join(wishes.select(F.col("code").alias("other"), F.col("place").alias("first")), "other")
-                   .where(F.col("first") < F.col("place")).select("code").distinct())
+        others = wishes.toDF("other", "left", "taken", "first")
+        waiting = (near.join(wishes, "code").join(others, "other")
+                   .where("first < place and (wish = left or taken = own)").select("code").distinct())
         labels = (labels.join(wishes.join(waiting, "code", "left_anti"), "code", "left")
                   .select("code", F.coalesce("wish", "label").alias("label")).checkpoint())
 
