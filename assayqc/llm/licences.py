@@ -1,8 +1,8 @@
 """Licence notices in texts, by a positional index of rare words.
 
-Every template is indexed under its rarest words: those with the highest inverse document frequency over all
-templates. The same words of a file are looked up; where more than half of a template's rare words stand at the
-right distances, its key phrases are compared word by word.
+A notice is indexed under the rarest word of each of its stretches: the one with the highest inverse document frequency
+over all notices. These words are looked up in a text. Where more than half of a notice's rare words stand at about the
+right distances, its key phrases must stand there word by word. Around them, words may be added, dropped or changed.
 """
 
 from __future__ import annotations
@@ -24,75 +24,126 @@ SHORT_FORMS = (
     ("cc-by-nc", "cc by nc"),
 )
 
-# Label and notice; words between brackets are the key phrases that must stand as they are.
+# Label and notice as its licence words it; what stands between brackets are the key phrases.
 NOTICES = (
-    ("mit", "[permission is hereby granted free of charge] to any person obtaining a copy of this software"),
-    ("apache-2", "licensed under the [apache license version 2 0] the license"),
-    ("bsd", "[redistribution and use in source and binary forms] with or without modification are permitted"),
-    ("gpl", "under the terms of the [gnu general public license] as published by the free software foundation"),
-    ("lgpl", "under the terms of the [gnu lesser general public license] as published by the free software foundation"),
-    ("mpl-2", "subject to the terms of the [mozilla public license v 2 0]"),
-    ("cc-by", "licensed under a [creative commons attribution 4 0] international license"),
-    ("cc-by-sa", "licensed under a [creative commons attribution sharealike 4 0] international license"),
-    ("cc0", "[creative commons zero] public domain dedication"),
-    ("unlicense", "this is [free and unencumbered software released into the public domain]"),
-    ("reserved", "copyright [all rights reserved]"),
+    ("mit", """[Permission is hereby granted, free of charge], to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction, including without
+        limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+        Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be [included in all copies] or substantial portions
+        of the Software."""),
+    ("apache-2", """Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
+        on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
+    ("bsd", """[Redistribution and use in source and binary forms], with or without modification, are permitted provided
+        that the following conditions are met: Redistributions of source code must retain the above copyright notice,
+        this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
+        copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution."""),
+    ("isc", """[Permission to use, copy, modify, and/or distribute this software] for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General
+        Public License] as published by the Free Software Foundation, either version 3 of the License, or (at your
+        option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
+        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""),
+    ("lgpl", """This library is free software; you can redistribute it and/or modify it under the terms of the [GNU Lesser
+        General Public License] as published by the Free Software Foundation; either version 2.1 of the License, or (at
+        your option) any later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY
+        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""),
+    ("mpl-2", """This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]. If a copy of the
+        MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("cc-by", "This work is licensed under a [Creative Commons Attribution 4.0] International License."),
+    ("cc-by-sa", "This work is licensed under a [Creative Commons Attribution-ShareAlike 4.0] International License."),
+    ("cc-by-nc", "This work is licensed under a [Creative Commons Attribution-NonCommercial 4.0] International License."),
+    ("cc0", """To the extent possible under law, the author has [waived all copyright and related or neighboring rights]
+        to this work."""),
+    ("unlicense", """This is free and unencumbered software [released into the public domain]. Anyone is free to copy,
+        modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
+        binary, for any purpose, commercial or non-commercial, and by any means."""),
 )
 
+STRETCH = 6  # words of a notice of which the rarest is indexed
+
 
 @dataclass(frozen=True)
 class Template:
     label: str
-    words: tuple[bytes, ...]
-    keys: tuple[tuple[int, tuple[bytes, ...]], ...]  # place in the template and words of each key phrase
-    short: bool
+    words: list[bytes]
+    keys: list[tuple[int, list[bytes]]]  # place in the template and words of each key phrase
+    slack: int                           # words that may be added or dropped, 0 for a short form
 
     @classmethod
     def parse(cls, label: str, text: str, short: bool) -> Template:
         found, keys = [], []
         for i, part in enumerate(text.replace("]", "[").split("[")):
-            own = tuple(words(part.encode()))
+            own = words(part.encode())
             if short or i % 2:
                 keys.append((len(found), own))
             found += own
-        return cls(label, tuple(found), tuple(keys), short)
+        return cls(label, found, keys, 0 if short else 2 + len(found) // 10)
+
+    def key_places(self, text: list[bytes], first: int, last: int) -> list[int] | None:
+        """Where each key phrase stands if the template begins between two places, or None if one is missing."""
+        places = []
+        for at, phrase in self.keys:
+            near = range(max(0, first + at - self.slack), last + at + self.slack + 1)
+            place = next((i for i in near if text[i:i + len(phrase)] == phrase), None)
+            if place is None:
+                return None
+            places.append(place)
+        return places
+
+    def agreement(self, text: list[bytes], start: int) -> float:
+        """Share of the template's words that the text has about there."""
+        there = Counter(text[max(0, start - self.slack):max(0, start + len(self.words) + self.slack)])
+        return (Counter(self.words) & there).total() / len(self.words)
 
 
 class RareWordIndex:
-    """Rare words of all templates with their places; ``rare`` of them for each template."""
+    """The rarest word of each stretch of every template, with its place."""
 
-    def __init__(self, short_forms=SHORT_FORMS, notices=NOTICES, rare: int = 3):
+    def __init__(self, short_forms=SHORT_FORMS, notices=NOTICES):
         self.templates = [Template.parse(*t, True) for t in short_forms] + [Template.parse(*t, False) for t in notices]
         seen = Counter(w for t in self.templates for w in set(t.words))
         self.weight = {w: math.log(len(self.templates) / n) for w, n in seen.items()}
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.needed = []
         for number, template in enumerate(self.templates):
-            places = [i for start, phrase in template.keys for i in range(start, start + len(phrase))]
-            best = sorted(places, key=lambda i: (-self.weight[template.words[i]], i))[:rare]
-            for i in best:
+            size = len(template.words)
+            rare = {max(range(i, min(i + STRETCH, size)), key=lambda j: self.weight[template.words[j]])
+                    for i in range(0, size, STRETCH)}
+            for i in rare:
                 self.postings[template.words[i]].append((number, i))
-            self.needed.append(len(best) // 2 + 1)
+            self.needed.append(len(rare) // 2 + 1)
 
     def scan(self, text: list[bytes]) -> list[tuple[Template, int, float]]:
-        """(template, first word of the key phrases, share of the template's words in place) of each notice."""
-        postings, votes = self.postings, Counter()
+        """(template, first word of its first key phrase, share of its words found there) of each notice."""
+        postings, hits = self.postings, defaultdict(list)
         for place, word in enumerate(text):
             if word in postings:
-                votes.update((number, place - at) for number, at in postings[word])
+                for number, at in postings[word]:
+                    hits[number].append((place - at, at))
         found = []
-        for (number, start), n in votes.items():
-            template = self.templates[number]
-            if n >= self.needed[number] and all(
-                    start + at >= 0 and tuple(text[start + at:start + at + len(phrase)]) == phrase
-                    for at, phrase in template.keys):
-                agree = sum(0 <= start + i < len(text) and text[start + i] == w for i, w in enumerate(template.words))
-                found.append((template, start + template.keys[0][0], agree / len(template.words)))
+        for number, starts in hits.items():
+            template, taken = self.templates[number], set()
+            starts.sort()
+            first, near = 0, Counter()
+            for start, at in starts:
+                near[at] += 1
+                while starts[first][0] < start - template.slack:
+                    near[starts[first][1]] -= 1
+                    first += 1
+                if sum(n > 0 for n in near.values()) >= self.needed[number]:
+                    places = template.key_places(text, starts[first][0], start)
+                    if places and places[0] not in taken:
+                        taken.add(places[0])
+                        found.append((template, places[0], template.agreement(text, places[0] - template.keys[0][0])))
         return found
 
 
 def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: words, places and labels of the short forms, all labels, and the best share of a notice in place.
+    """Per row: words, places and labels of the short forms, all labels, and the largest share of a notice's words.
 
     ``first_word`` and ``last_word`` are the smallest and largest first word of a short form, from 0. A missing
     text counts as empty: no words, no labels, score 0.
@@ -105,9 +156,9 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
             for value in texts:
                 found = words(value)
                 hits = index.scan(found)
-                places = [start for template, start, _ in hits if template.short]
+                places = [start for template, start, _ in hits if not template.slack]
                 rows.append((len(found), len(places), min(places, default=None), max(places, default=None),
-                             ",".join(sorted({t.label for t, _, _ in hits if t.short})),
+                             ",".join(sorted({t.label for t, _, _ in hits if not t.slack})),
                              ",".join(sorted({t.label for t, _, _ in hits})), max((s for *_, s in hits), default=0.0)))
             return list(zip(*rows, strict=True))
 

@@ -2,7 +2,7 @@
 
 import random
 
-from assayqc.llm.licences import NOTICES, SHORT_FORMS, scan_licences
+from assayqc.llm.licences import NOTICES, SHORT_FORMS, RareWordIndex, licensed_documents, scan_licences
 from assayqc.llm.texts import words
 
 
@@ -24,9 +24,42 @@ def test_short_forms_match_a_search_at_every_word(spark):
         assert set(row.base_labels.split(",")) <= {*row.labels.split(","), ""} and (row.score > 0) == bool(row.labels)
 
 
+def _plain(notice):
+    return notice.replace("[", "").replace("]", "")
+
+
 def test_whole_notices(spark):
-    texts = ["Intro. " + text.replace("[", "").replace("]", "").capitalize() + " end" for _, text in NOTICES]
+    texts = ["Intro. " + _plain(text) + " end" for _, text in NOTICES]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r for r in scan_licences(docs).collect()}
     assert all(label in got[i].labels.split(",") and got[i].score == 1 for i, (label, _) in enumerate(NOTICES))
     assert not scan_licences(docs.limit(0)).collect()
+
+
+# made-up edits of the notices: a word in fifteen outside the key phrases is dropped, changed or followed by another
+def test_edited_notices_are_found_and_broken_key_phrases_are_not():
+    rng, index = random.Random(5), RareWordIndex()
+    for label, notice in NOTICES:
+        for _ in range(20):
+            parts = [p.split() for p in notice.replace("]", "[").split("[")]
+            for part in parts[::2]:
+                for i in rng.sample(range(len(part)), len(part) // 15):
+                    part[i] = rng.choice(["", "altered", part[i] + " added"])
+            text = "before it " * rng.randrange(30) + " ".join(w for part in parts for w in part) + " after it" * 9
+            assert label in {t.label for t, _, _ in index.scan(words(text.encode()))}, text
+            parts[1][0] = "broken"
+            text = " ".join(w for part in parts for w in part)
+            assert label not in {t.label for t, _, _ in index.scan(words(text.encode())) if t.slack}, text
+
+
+def test_single_sentences_about_rights_are_no_licence():
+    text = b"Copyright 2020. All rights reserved. The software is free of charge and published as is."
+    assert not RareWordIndex().scan(words(text))
+
+
+def test_registered_columns(spark, scratch):
+    rows = [(1, "It is under the MIT License. cc-by-nc"), (2, None), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
+    got = sorted(map(tuple, licensed_documents(spark, scratch).collect()))
+    assert got == [(1, 9, 2, 2, 6, "cc-by-nc,mit", "cc-by-nc,mit", 1.0), (2, 0, 0, None, None, "", "", 0.0),
+                   (2, 0, 0, None, None, "", "", 0.0)]
