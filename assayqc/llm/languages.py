@@ -4,12 +4,14 @@ A word's features are its affixes, its character trigrams and the word itself (t
 table of weights per language; learned transitions say how languages follow each other. Forward-backward gives each
 word's language probabilities, also in texts that switch language, and their mean over the words is the text's.
 
-Everything is computed for all words of a batch at once. Long texts are cut into blocks whose transfer matrices are
-chained, which gives exactly what one pass over the whole text would.
+Everything is computed for about a million characters at once. Texts are cut into blocks whose transfer matrices are
+chained, which gives exactly what one pass over them would. Only beyond a million characters does a text's chain of
+languages begin anew; every word still counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +32,9 @@ SAMPLE_CHARS = 10_000
 SEGMENT = 20  # words of one text that stand together in a learning sequence
 SEQUENCE = 8 * SEGMENT
 
+# Characters labelled at a time, which bounds memory whatever the length of a text.
+PIECE = 1 << 20
+
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -41,6 +46,25 @@ def _hashed(parts: list[np.ndarray], kind: int) -> np.ndarray:
     return (x & np.uint32((1 << HASH_BITS) - 1)).astype(np.int32)
 
 
+def pieces(texts: list[str], size: int) -> Iterator[list[tuple[int, str]]]:
+    """Lists of (number of the text, text), each of ``size`` characters at most; only longer texts are cut, at blanks."""
+    group, held = [], 0
+    for number, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            end = len(text)
+            if end - start > size:
+                end = text.rfind(" ", start + size // 2, start + size) + 1 or start + size
+            if held + end - start > size:
+                yield group
+                group, held = [], 0
+            group.append((number, text[start:end]))
+            held += end - start
+            start = end
+    if group:
+        yield group
+
+
 @dataclass
 class Words:
     """Words of several texts: hashed features of each, all their trigrams, and where words and texts begin."""
@@ -167,13 +191,16 @@ class LanguageField:
         out[place[live]] = _forward_backward(e, p, before, after, live)[2][live]
         return out
 
-    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str], piece: int = PIECE) -> list[tuple[str, float]]:
         """Language with the largest mean probability over a text's words, and that mean."""
-        found = Words.of(texts)
-        sums = np.vstack([np.zeros(len(self.languages)), np.cumsum(self.label(found), axis=0)])
-        mean = np.diff(sums[found.starts], axis=0) / np.maximum(1, np.diff(found.starts))[:, None]
+        total, n = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        for group in pieces(texts, piece):
+            numbers, found = [i for i, _ in group], Words.of([part for _, part in group])
+            sums = np.vstack([np.zeros(len(self.languages)), np.cumsum(self.label(found), axis=0)])
+            np.add.at(total, numbers, np.diff(sums[found.starts], axis=0))
+            np.add.at(n, numbers, np.diff(found.starts)[:, None])
         return [(self.languages[m.argmax()], float(min(1, max(0, m.max())))) if any(map(str.isalpha, t))
-                else (UNKNOWN, 0.0) for t, m in zip(texts, mean, strict=True)]
+                else (UNKNOWN, 0.0) for t, m in zip(texts, total / np.maximum(1, n), strict=True)]
 
 
 def _sample(docs: DataFrame, key: str, text: str, lang: str) -> list[tuple[str, str]]:

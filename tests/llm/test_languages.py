@@ -1,10 +1,11 @@
 """Held-out accuracy, forward-backward against all label sequences, and texts that switch language."""
 
 import itertools
+import resource
 
 import numpy as np
 
-from assayqc.llm.languages import SAMPLE_CHARS, LanguageField, Words, _sample, document_languages, identify_languages
+from assayqc.llm.languages import SAMPLE_CHARS, LanguageField, Words, _sample, document_languages, identify_languages, pieces
 from tests.conftest import folder
 
 
@@ -65,3 +66,19 @@ def test_every_word_is_learned_from(spark):
     assert LanguageField.fit(rare).predict(["плата прочитана"])[0][0] == "ru"
     docs = spark.createDataFrame([(1, "12 %", "de"), (2, "lamp", None)], "doc_id long, text string, lang string")
     assert {r.lang_pred for r in identify_languages(docs, docs).collect()} == {"und"}
+
+
+# made-up texts: one of 40 million characters, one without blanks, and many short ones
+def test_long_texts_are_labelled_in_pieces():
+    en, de = "the plate was read ", "die Platte wurde gelesen "
+    texts = ["", en, de * 9, "x" * 500, en + de, de]
+    groups = list(pieces(texts, 100))
+    assert all(sum(len(t) for _, t in g) <= 100 for g in groups)
+    assert ["".join(t for g in groups for i, t in g if i == n) for n in range(len(texts))] == texts
+    field = LanguageField.fit([(en, "en"), (de, "de")])
+    whole, cut = field.predict(texts), field.predict(texts, 60)
+    assert [x for x, _ in whole] == [x for x, _ in cut]
+    assert np.allclose([x for _, x in whole], [x for _, x in cut], atol=0.02)
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    assert field.predict([de * 1_600_000])[0][0] == "de"
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 1_000_000  # kilobytes
