@@ -24,6 +24,8 @@ REPORTS = {
                               "instrument_site_components"],
     "assayqc.plans.history": ["site_at_test_time", "instrument_idle_periods", "rate_restatements"],
     "assayqc.plans.scorecard": ["site_month_scorecard"],
+    "assayqc.plans.diagnosis": ["site_adjusted_error_ratio", "rate_change_drivers", "instrument_error_shift",
+                                "error_code_precursors"],
 }
 CASES = [(m, n) for m, names in REPORTS.items() for n in names]
 
