@@ -25,6 +25,10 @@ from assayqc.sources.tables import table_path
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT_BYTES = 100
+
+# Packed bytes that a task reads back, about, and unpacked ones that it hands on at a time.
+TASK_BYTES = 32 << 20
+BATCH_BYTES = 16 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -46,6 +50,9 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
     Of equal payloads of at least REVISIT_BYTES the row with the smallest key is the response, and the others are
     revisits that name it. A missing payload counts as empty. Keys are told apart by their text.
+
+    The first rows were found by grouping on the digest as text and are joined on its bytes, so both sides are dealt
+    anew and adaptive execution can spread a payload that very many rows share.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary")
@@ -61,7 +68,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
             lines, at = [], 0
             with package.open(zipfile.ZipInfo(RECORDS), "w", force_zip64=True) as member:
                 while batch is not None:
-                    for name, address, data, digest, refers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    for row in zip(*batch.columns, strict=True):  # one payload at a time leaves Arrow
+                        name, address, data, digest, refers = (v.as_py() for v in row)
                         kind = "response" if refers is None or refers == name else "revisit"
                         packed = gzip.compress(_record(kind, name or "", address, digest, refers, data, date), 4, mtime=0)
                         member.write(packed)
@@ -71,7 +79,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
             package.writestr(zipfile.ZipInfo(INDEX), "\n".join(lines))
         yield pa.RecordBatch.from_arrays([pa.array([path])], names=["path"])
 
-    named = rows.withColumn("digest", F.sha2("payload", 256)).join(first, F.col("digest") == F.col("same"), "left")
+    named = rows.withColumn("digest", F.sha2("payload", 256)).join(
+        first, F.unhex("digest") == F.unhex("same"), "left")
     return [r.path for r in named.select(F.col("key").cast("string"), "url", "payload", "digest",
                                          F.col("first").cast("string")).mapInArrow(write, "path string").collect()]
 
@@ -138,10 +147,18 @@ def _parse(record: bytes) -> tuple:
     return names[0] or None, headers["WARC-Target-URI"], kind, names[1], digest, size, None if kind == "revisit" else payload
 
 
+_RECORD = pa.schema([("name", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()),
+                     ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), _RECORD, strict=True)],
+                                      schema=_RECORD)
+
+
 def _read_records(batches):
-    path, stream = None, None
+    path, stream, rows, held = None, None, [], 0
     for batch in batches:
-        rows = []
         for own, at, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if own != path:
                 if stream:
@@ -149,10 +166,12 @@ def _read_records(batches):
                 path, stream = own, open_file(own)
             stream.seek(at)
             rows.append(_parse(gzip.decompress(stream.read(n))))
-        kinds = [pa.string()] * 5 + [pa.int64(), pa.binary()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [()] * 7, kinds, strict=True)],
-            names=["name", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"])
+            held += 500 + len(rows[-1][-1] or b"")
+            if held >= BATCH_BYTES:
+                yield _batch(rows)
+                rows, held = [], 0
+    if rows:
+        yield _batch(rows)
 
 
 def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -163,8 +182,10 @@ def read_archives(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     checkpoint_root(spark)
     listed = (spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, len(paths)))
-              .mapInArrow(_list_records, "path string, at long, n long"))
-    return listed.repartitionByRange("path", "at").sortWithinPartitions("path", "at").mapInArrow(
+              .mapInArrow(_list_records, "path string, at long, n long")).checkpoint()
+    # by the size of the records: the list itself is so small that Spark would give it to one task
+    tasks = max(spark.sparkContext.defaultParallelism, (listed.agg(F.sum("n")).first()[0] or 0) // TASK_BYTES)
+    return listed.repartitionByRange(tasks, "path", "at").sortWithinPartitions("path", "at").mapInArrow(
         _read_records, "name string, url string, record_type string, refers_to string, payload_digest string, "
                        "payload_bytes long, payload binary")
 
