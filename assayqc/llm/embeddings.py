@@ -5,12 +5,17 @@ together name a vector's bucket in one table. Close vectors share a bucket in at
 probability. Within a bucket every pair is compared by its cosine in double precision, in blocks, and only sums
 leave the task: how many vectors each is linked with, and one link to the smallest of its group there.
 
+The more vectors there are, the more numbers name a bucket, so that unrelated vectors in it stay as few; close ones
+then meet in it less often, which more tables make up for. A vector is compared with some n^0.27 unrelated ones.
+
 Equal vectors are compared once and carry their number. A bucket beyond BLOCK_ROWS is cut into parts, and each pair
 of parts is a task of its own, so no bucket is too large and none loses a pair.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +25,15 @@ from assayqc.llm.components import connected_components
 from assayqc.session import checkpoint_root
 from assayqc.sources.tables import table_path
 
-# At cosine 0.9 a pair shares a given table's bucket with probability 0.2, and one of the 16 with 0.97; closer
-# pairs sooner. Unrelated vectors share a table's bucket in 3 of 1,000 cases.
-TABLES = 16
-PROJECTIONS = 8
 STEP = 2.0
+
+# Share of the directions on which two vectors fall into the same step: at cosine 0.9, and for unrelated ones.
+CLOSE, UNRELATED = 0.8216, 0.4861
+
+# Chance that a pair at cosine 0.9 meets in one of the tables (closer pairs: sooner), and about how many unrelated
+# vectors a bucket may hold.
+RECALL = 0.97
+STRANGERS = 60
 BLOCK_ROWS = 2_000
 
 
@@ -35,14 +44,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def bucket_codes(unit: np.ndarray) -> np.ndarray:
-    """One 32-bit bucket name per vector and table."""
+def table_plan(vectors: int) -> tuple[int, int]:
+    """(projections of a bucket, tables) for so many different vectors."""
+    projections = max(8, math.ceil(math.log(max(1, vectors / STRANGERS)) / -math.log(UNRELATED)))
+    return projections, math.ceil(math.log(1 - RECALL) / math.log(1 - CLOSE ** projections))
+
+
+def bucket_codes(unit: np.ndarray, projections: int, tables: int) -> np.ndarray:
+    """One 32-bit bucket name per vector and table; the first tables are the same however many there are."""
     rng = np.random.default_rng(unit.shape[1])
-    directions = rng.normal(size=(unit.shape[1], TABLES * PROJECTIONS))
-    steps = np.floor((unit @ directions + rng.uniform(0, STEP, TABLES * PROJECTIONS)) / STEP).astype(np.int64)
-    code = np.full((len(unit), TABLES), unit.shape[1], np.int64)
-    for part in np.moveaxis(steps.reshape(len(unit), TABLES, PROJECTIONS), 2, 0):
-        code = (code * 1_000_003 + part) & 0xFFFFFFFF
+    code = np.full((len(unit), tables), unit.shape[1], np.int64)
+    for table in range(tables):
+        directions, start = rng.normal(size=(unit.shape[1], projections)), rng.uniform(0, STEP, projections)
+        for step in np.floor((unit @ directions + start) / STEP).astype(np.int64).T:
+            code[:, table] = (code[:, table] * 1_000_003 + step) & 0xFFFFFFFF
     return code.astype(np.uint32).view(np.int32)
 
 
@@ -51,18 +66,21 @@ def _rows(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _hash(batches):
-    for batch in batches:
-        sizes = np.array([len(v) for v in batch.column(1)], np.int64)
-        for size in np.unique(sizes):
-            own = batch.take(pa.array(np.flatnonzero(sizes == size)))
-            codes = bucket_codes(_unit(_rows(own.column(1))))
-            yield pa.RecordBatch.from_arrays(
-                [*own.columns, pa.ListArray.from_arrays(np.arange(0, codes.size + 1, TABLES, dtype=np.int32), codes.ravel())],
-                names=["id", "vector", "copies", "codes"])
+def _hasher(projections: int, tables: int):
+    def run(batches):
+        for batch in batches:
+            sizes = np.array([len(v) for v in batch.column(1)], np.int64)
+            for size in np.unique(sizes):
+                own = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                codes = bucket_codes(_unit(_rows(own.column(1))), projections, tables)
+                ends = np.arange(0, codes.size + 1, tables, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([own.column(0), pa.ListArray.from_arrays(ends, codes.ravel())],
+                                                 names=["id", "codes"])
 
+    return run
 
-def compare(ids: np.ndarray, unit: np.ndarray, copies: np.ndarray, codes: np.ndarray, table: int, part: np.ndarray,
+
+def compare(ids: np.ndarray, unit: np.ndarray, copies: np.ndarray, projections: int, table: int, part: np.ndarray,
             least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of each vector of a bucket and the smallest id of its group there.
 
@@ -71,8 +89,13 @@ def compare(ids: np.ndarray, unit: np.ndarray, copies: np.ndarray, codes: np.nda
     a, b = np.nonzero(np.triu(unit @ unit.T >= least, 1))
     if part.min() != part.max():
         a, b = a[part[a] != part[b]], b[part[a] != part[b]]
-    new = ~(codes[a, :table] == codes[b, :table]).any(axis=1)
-    a, b = a[new], b[new]
+    if table and len(a):
+        linked, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        first, second = place[:len(a)], place[len(a):]
+        new = np.ones(len(a), bool)
+        for codes in bucket_codes(unit[linked], projections, table).T:
+            new &= codes[first] != codes[second]
+        a, b = a[new], b[new]
     links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
     low, before = ids.copy(), None
     while before is None or (low != before).any():
@@ -96,26 +119,36 @@ def _buckets(batches):
         yield rest
 
 
-def _bucket_links(vectors: DataFrame, least: float) -> DataFrame:
-    """(id, links, low) for each vector and bucket in which it has links."""
-    keyed = vectors.select("*", F.posexplode("codes").alias("at", "code"))
-    sizes = keyed.groupBy("at", "code").count().where("count > 1")
-    parts = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
-    dealt = (keyed.join(sizes, ["at", "code"])
-             .withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select("id", "vector", "copies", "codes", "at", "code", "part", F.least("part", "other").alias("i"),
+def _bucket_links(classes: DataFrame, least: float) -> DataFrame:
+    """(id, links, low) for each vector and bucket in which it has links.
+
+    Only ids and bucket names are grouped; vectors join them once it is known which buckets they share with others.
+    The join with the sizes is on inverted names, so that adaptive execution can split a bucket with very many rows.
+    """
+    projections, tables = table_plan(classes.count())
+    hashed = classes.select("id", "vector").mapInArrow(_hasher(projections, tables), "id long, codes array<int>").checkpoint()
+    keyed = hashed.select("id", F.posexplode("codes").alias("at", "code"))
+    sizes = (keyed.groupBy("at", "code").count().where("count > 1")
+             .select(F.expr("~at").alias("other_at"), F.expr("~code").alias("other_code"),
+                     F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("parts")))
+    shared = (keyed.join(sizes, F.expr("~at = other_at and ~code = other_code"))
+              .groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("at", "code", "parts")).alias("buckets")))
+    dealt = (classes.join(shared, F.col("id") == F.col("of")).select("id", "vector", "copies", F.explode("buckets").alias("in"))
+             .select("id", "vector", "copies", "in.*")
+             .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("id", "vector", "copies", "at", "code", "part", F.least("part", "other").alias("i"),
                      F.greatest("part", "other").alias("j")))
 
     def run(batches):
         for bucket in _buckets(b for b in batches if b.num_rows):
             bucket = bucket.combine_chunks()
-            ids, codes = bucket["id"].to_numpy(), _rows(bucket["codes"].chunk(0))
+            ids = bucket["id"].to_numpy()
             sizes = np.array([len(v) for v in bucket["vector"]], np.int64)
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
                 links, low = compare(ids[own], _unit(_rows(bucket["vector"].take(pa.array(own)).combine_chunks())),
-                                     bucket["copies"].to_numpy()[own], codes[own], bucket["at"][0].as_py(),
+                                     bucket["copies"].to_numpy()[own], projections, bucket["at"][0].as_py(),
                                      bucket["part"].to_numpy()[own], least)
                 linked = links > 0
                 if linked.any():
@@ -139,9 +172,7 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
     source = rows.select(F.col(key).alias("key"), F.when(valid, F.col(vector)).alias("vector"))
     classes = (source.where("vector is not null").groupBy("vector")
                .agg(F.min("key").alias("id"), F.count("*").alias("copies")).select("id", "vector", "copies").checkpoint())
-    kind = classes.schema["vector"].dataType.simpleString()
-    hashed = classes.mapInArrow(_hash, f"id long, vector {kind}, copies long, codes array<int>").checkpoint()
-    found = _bucket_links(hashed, least).checkpoint()
+    found = _bucket_links(classes, least).checkpoint()
     groups = connected_components(found, "id", "low")
     totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     known = (classes.join(totals, "id", "left").join(groups, F.col("id") == F.col("node"), "left")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from assayqc.llm import embeddings
-from assayqc.llm.embeddings import near_duplicate_embeddings, near_duplicate_vectors
+from assayqc.llm.embeddings import STRANGERS, bucket_codes, near_duplicate_embeddings, near_duplicate_vectors, table_plan
 from tests.conftest import folder
 from tests.llm.test_simhash import slow_groups
 
@@ -41,5 +41,22 @@ def test_recall(spark):
     assert len(got) == len(rows) and 0.95 * 2 * len(pairs) <= sum(r.n_links for r in got) <= 2 * len(pairs)
 
 
+@pytest.mark.parametrize("vectors", [20_000, 10_000_000])
+def test_tables_for_any_number_of_vectors(vectors):
+    """Close pairs still meet, and unrelated vectors in a bucket stay few."""
+    projections, tables = table_plan(vectors)
+    rng = np.random.default_rng(vectors)
+    one, other = np.linalg.qr(rng.normal(size=(2_000, 64, 2)))[0].transpose(2, 0, 1)
+    near = 0.9 * one + np.sqrt(1 - 0.81) * other
+    codes = [bucket_codes(v, projections, tables) for v in (one, near, other)]
+    assert (codes[0] == codes[1]).any(axis=1).mean() > 0.95
+    assert (codes[0] == codes[2]).mean() * vectors < 2 * STRANGERS
+
+
+def test_more_vectors_use_more_tables(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "STRANGERS", 0.01)
+    test_recall(spark)
+
+
 def test_empty_table(spark):
     assert not near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect()
