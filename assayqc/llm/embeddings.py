@@ -15,6 +15,7 @@ of parts is a task of its own, so no bucket is too large and none loses a pair.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ RECALL = 0.97
 STRANGERS = 60
 BLOCK_ROWS = 2_000
 
+# Projections computed at a time: 16 MB of numbers.
+BLOCK_STEPS = 2_000_000
+
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     """Length one, in double precision; the largest component first becomes 1, so that squares stay finite."""
@@ -50,14 +54,22 @@ def table_plan(vectors: int) -> tuple[int, int]:
     return projections, math.ceil(math.log(1 - RECALL) / math.log(1 - CLOSE ** projections))
 
 
+@lru_cache(maxsize=4)  # buckets come in the order of their tables
+def _directions(size: int, projections: int, tables: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random directions and starts of all projections; the first tables are the same however many there are."""
+    directions = np.random.default_rng([size, 0]).normal(size=(tables * projections, size))
+    return directions.T, np.random.default_rng([size, 1]).uniform(0, STEP, tables * projections)
+
+
 def bucket_codes(unit: np.ndarray, projections: int, tables: int) -> np.ndarray:
-    """One 32-bit bucket name per vector and table; the first tables are the same however many there are."""
-    rng = np.random.default_rng(unit.shape[1])
+    """One 32-bit bucket name per vector and table."""
+    directions, start = _directions(unit.shape[1], projections, tables)
     code = np.full((len(unit), tables), unit.shape[1], np.int64)
-    for table in range(tables):
-        directions, start = rng.normal(size=(unit.shape[1], projections)), rng.uniform(0, STEP, projections)
-        for step in np.floor((unit @ directions + start) / STEP).astype(np.int64).T:
-            code[:, table] = (code[:, table] * 1_000_003 + step) & 0xFFFFFFFF
+    rows = max(1, BLOCK_STEPS // len(start))
+    for at in range(0, len(unit), rows):
+        steps = np.floor((unit[at:at + rows] @ directions + start) / STEP).astype(np.int64)
+        for step in np.moveaxis(steps.reshape(-1, tables, projections), 2, 0):
+            code[at:at + rows] = (code[at:at + rows] * 1_000_003 + step) & 0xFFFFFFFF
     return code.astype(np.uint32).view(np.int32)
 
 
