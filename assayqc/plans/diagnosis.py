@@ -19,7 +19,9 @@ from assayqc.sources.tables import STORED_POS, read_table
 
 HORIZON_DAYS = 7
 
-HAS_ERROR = F.col("error_count") > 0
+
+def has_error() -> Column:
+    return F.col("error_count") > 0
 
 
 def current_registrations(instruments: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def site_adjusted_error_ratio(activity: DataFrame, instruments: DataFrame, sites
     Expected are as many as if each of the site's wells had failed at the rate of all wells of its model and assay.
     Wells of unregistered instruments belong to the missing site. Without expected errors there is no ratio.
     """
-    wells = count_wells(activity, ["instrument_id", "test_type_id"], {"error_wells": HAS_ERROR})
+    wells = count_wells(activity, ["instrument_id", "test_type_id"], {"error_wells": has_error()})
     mix = (lookup_join(wells, current_registrations(instruments), "instrument_id")
            .groupBy("supplier_site_id", "instrument_model", "test_type_id")
            .agg(F.sum("wells").alias("wells"), F.sum("error_wells").alias("error_wells")))
@@ -61,7 +63,7 @@ def rate_change_drivers(activity: DataFrame, instruments: DataFrame) -> DataFram
     predecessor has no wells are left out, and so are wells without a test day.
     """
     dated = activity.select("log_seq", "instrument_id", "error_count", month_start(test_day()).alias("month"))
-    wells = count_wells(dated.where("month is not null"), ["instrument_id", "month"], {"errors": HAS_ERROR})
+    wells = count_wells(dated.where("month is not null"), ["instrument_id", "month"], {"errors": has_error()})
     monthly = (lookup_join(wells, current_registrations(instruments), "instrument_id")
                .groupBy("month", "supplier_site_id").agg(F.sum("wells").alias("wells"), F.sum("errors").alias("errors")))
     counts = ["wells", "errors", "wells0", "errors0"]
@@ -96,7 +98,7 @@ def instrument_error_shift(activity: DataFrame) -> DataFrame:
     square root of wells * error wells * other wells. Instruments whose share never moves have no row.
     """
     dated = activity.select("log_seq", "instrument_id", "error_count", test_day().alias("day")).where("day is not null")
-    days = count_wells(dated, ["instrument_id", "day"], {"errors": HAS_ERROR})
+    days = count_wells(dated, ["instrument_id", "day"], {"errors": has_error()})
     whole = Window.partitionBy("instrument_id")
     before = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("instrument_id", "day", F.sum("wells").over(whole).alias("n"), F.sum("errors").over(whole).alias("e"),
