@@ -4,12 +4,14 @@ import datetime as dt
 import io
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from assayqc.plans.code_list import code_list_errors
 from assayqc.plans.incremental import append_code_list_errors, part_names
 from assayqc.sources.csv import read_csv_text, write_csv
+from assayqc.sources import csv_ranges
 from assayqc.sources.csv_ranges import records_of_range
 from assayqc.sources.tables import read_table
 from tests.conftest import assert_same_rows, folder, spark_rows
@@ -84,3 +86,15 @@ def test_a_large_file_is_read_by_several_tasks(spark, scratch):
         out.write("n,t\n" + "".join(f'{i},"line\nbreak"\n' for i in range(20_000)))
     rows = read_csv_text(spark, f"{scratch}/log.csv", range_bytes=40_000).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in rows) == 20_000 and len(rows) > 4 and max(r["count"] for r in rows) < 10_000
+
+
+def test_a_range_is_read_in_pieces(monkeypatch, scratch):
+    monkeypatch.setattr(csv_ranges, "PIECE_BYTES", 100)
+    records = [b'%d,"line\nbreak"\n' % i for i in range(500)] + [b'500,"' + b"\n" * 1000 + b'"\n', b"501,x"]
+    with open(f"{scratch}/log.csv", "wb") as out:
+        out.write(b"n,t\n" + b"".join(records))
+    size = 4 + sum(map(len, records))
+    ranges = pa.RecordBatch.from_pydict({"file": [f"file://{scratch}/log.csv"], "low": [0], "high": [size], "quoted": [0]})
+    batches = list(csv_ranges._split_records([ranges]))
+    assert [r.encode() for b in batches for r in b.column(2).to_pylist()] == records
+    assert max(b.num_rows for b in batches) < 10
