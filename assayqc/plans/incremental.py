@@ -59,10 +59,11 @@ def merge_new_rows(spark: SparkSession, target: str, rows: DataFrame, batch: str
 
     Repeated rows within the batch collapse to one; keys already present are
     ignored. Only the key column of the target is read, and rows of the
-    batch are matched against it by a join Spark plans by size.
+    batch are matched against it by a join Spark plans by size. They are dealt
+    by key first, so that no task sorts all that it reads.
     """
     existing = read_parts(spark, target, rows.schema).select(key)
-    new = rows.dropDuplicates([key]).join(existing, key, "left_anti")
+    new = rows.repartition(key).dropDuplicates([key]).join(existing, key, "left_anti")
     return append_part(spark, target, batch, new)
 
 
