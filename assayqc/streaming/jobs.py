@@ -54,10 +54,9 @@ def clock_tick(spark: SparkSession, day: dt.date) -> DataFrame:
           for f in PLATE_ACTIVITY.fields])
 
 
-def on_time(lateness_days: int = DEFAULT_LATENESS_DAYS) -> Column:
-    """A row is on time when loaded before the end of its test day plus the allowed lateness (UTC)."""
-    close = utc_midnight(F.date_add(test_day(), 1 + lateness_days))
-    return test_day().isNotNull() & (F.col("loaded_at") < close)
+def closing_time(day: Column, lateness_days: int) -> Column:
+    """The end of a test day plus the allowed lateness (UTC)."""
+    return utc_midnight(F.date_add(day, 1 + lateness_days))
 
 
 def _start(df: DataFrame, checkpoint: str, once: bool, **sink) -> StreamingQuery:
@@ -89,9 +88,10 @@ def daily_counts(stream: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS)
     later arrive. Repeated rows are dropped per (instrument, day, log
     position) in state that expires with the watermark.
     """
-    rows = (stream.withColumn("__event", test_day().cast("timestamp")).where(F.col("__event").isNotNull())
-            .withWatermark("__event", f"{lateness_days + 1} days")
-            .withColumn("__counted", F.col("log_seq").isNotNull() & on_time(lateness_days)))
+    rows = (stream.withColumn("__day", test_day()).withColumn("__event", F.col("__day").cast("timestamp"))
+            .where(F.col("__event").isNotNull()).withWatermark("__event", f"{lateness_days + 1} days")
+            .withColumn("__counted", F.col("log_seq").isNotNull()
+                        & (F.col("loaded_at") < closing_time(F.col("__day"), lateness_days))))
     wells = (rows.dropDuplicates(["instrument_id", "__event", "log_seq"])
              .groupBy("instrument_id", "__event")
              .agg(F.count(F.when(F.col("__counted"), F.lit(1))).alias("wells"),
@@ -132,11 +132,12 @@ def activity_stream_dedup(spark: SparkSession, stream: DataFrame, target: str, c
 def split_late_rows(rows: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS) -> tuple[DataFrame, DataFrame]:
     """(accepted rows unchanged, quarantine with reason 'undated' or 'late')."""
     rows = rows.where(F.col("log_seq").isNotNull())
-    reason = F.when(test_day().isNull(), F.lit("undated")).when(~on_time(lateness_days), F.lit("late"))
-    tagged = rows.withColumn("__reason", reason)
-    accepted = tagged.where(F.col("__reason").isNull()).drop("__reason")
-    quarantine = tagged.where(F.col("__reason").isNotNull()).select(
-        "log_seq", "test_record_id", "instrument_id", "test_date", "loaded_at", F.col("__reason").alias("reason"))
+    # Null for undated rows, so that one reading of the test day decides; a row without a load time is never late.
+    in_time = F.coalesce("loaded_at", F.timestamp_seconds(F.lit(-62_135_596_800))) < closing_time(test_day(), lateness_days)
+    accepted = rows.where(F.coalesce(in_time, F.lit(False)))
+    quarantine = rows.where(~F.coalesce(in_time, F.lit(False))).select(
+        "log_seq", "test_record_id", "instrument_id", "test_date", "loaded_at",
+        F.when(test_day().isNull(), F.lit("undated")).otherwise(F.lit("late")).alias("reason"))
     return accepted, quarantine
 
 
