@@ -6,17 +6,17 @@ again without losing or repeating rows:
 
 * row-wise jobs (the error detail) use the file sink, which commits each
   micro-batch exactly once;
-* day-closing jobs (daily counts, alerts) use event-time watermarks and
-  Spark's state store, emitting a day once when it closes;
+* day-closing jobs (daily counts, alerts) count a day once when it closes and
+  carry only the wells of open days on to the next micro-batch;
 * jobs that keep a keyed table or a report (deduplication, quarantine,
   monthly rates, code-list report) apply each micro-batch with
   ``foreachBatch`` through the idempotent merges of
   :mod:`assayqc.plans.incremental`, named after the batch id, so a replayed
   batch changes nothing.
 
-A stream may carry *clock ticks*: rows without a log position whose test day
-moves event time forward (:func:`clock_tick`). They close the days before
-them when no newer rows arrive, and are never counted.
+A stream may carry *clock ticks*: rows without a log position
+(:func:`clock_tick`). They close all days up to their test day when no newer
+rows arrive, and are never counted.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayqc.functions.columns import test_day, utc_midnight
-from assayqc.plans.incremental import append_code_list_errors, append_part, merge_new_rows
+from assayqc.operators.counting import count_wells
+from assayqc.plans.incremental import append_code_list_errors, append_part, merge_new_rows, part_names
 from assayqc.plans.plate import plate_error_detail
 from assayqc.plans.quality import DEFAULT_LATENESS_DAYS
 from assayqc.plans.rate_store import RateStore
@@ -48,7 +49,7 @@ def log_stream(spark: SparkSession, source: str, schema=PLATE_ACTIVITY, files_pe
 
 
 def clock_tick(spark: SparkSession, day: dt.date) -> DataFrame:
-    """A plate-log row that only advances event time to ``day``."""
+    """A plate-log row that only closes the days up to ``day``."""
     return spark.createDataFrame([(day.isoformat(),)], "test_date string").select(
         *[F.col("test_date") if f.name == "test_date" else F.lit(None).cast(f.dataType).alias(f.name)
           for f in PLATE_ACTIVITY.fields])
@@ -80,39 +81,60 @@ def plate_error_detail_stream(stream: DataFrame, instruments: DataFrame, test_ty
 
 # ---------------------------------------------------------------- day-closing: counts and alerts
 
-def daily_counts(stream: DataFrame, lateness_days: int = DEFAULT_LATENESS_DAYS) -> DataFrame:
-    """Wells and error wells per (instrument, test day) over on-time rows, emitted once a day closes.
+# Wells of days that are still open, kept from one micro-batch to the next.
+OPEN_WELLS = "instrument_id string, test_day date, log_seq bigint, failed boolean"
 
-    Event time is the test day; the watermark trails the newest test day by
-    the lateness plus one day, so a day closes once rows of a day that much
-    later arrive. Repeated rows are dropped per (instrument, day, log
-    position) in state that expires with the watermark.
+
+def close_days(spark: SparkSession, batch: DataFrame, batch_id: int, target: str,
+               lateness_days: int = DEFAULT_LATENESS_DAYS, kept: Column | None = None) -> None:
+    """Count the on-time wells of each (instrument, test day) that closes with this micro-batch, once, into ``target``.
+
+    The clock is the newest load time so far. A day closes when the clock passes its lateness, since later rows of it
+    are late. Wells of other days wait in ``<target>/_open``, whose parts are named after their batch and clock; that
+    is all the state there is. ``kept`` selects among the counted days.
     """
-    rows = (stream.withColumn("__day", test_day()).withColumn("__event", F.col("__day").cast("timestamp"))
-            .where(F.col("__event").isNotNull()).withWatermark("__event", f"{lateness_days + 1} days")
-            .withColumn("__counted", F.col("log_seq").isNotNull()
-                        & (F.col("loaded_at") < closing_time(F.col("__day"), lateness_days))))
-    wells = (rows.dropDuplicates(["instrument_id", "__event", "log_seq"])
-             .groupBy("instrument_id", "__event")
-             .agg(F.count(F.when(F.col("__counted"), F.lit(1))).alias("wells"),
-                  F.count(F.when(F.col("__counted") & (F.col("error_count") > 0), F.lit(1))).alias("error_wells")))
-    return wells.where(F.col("wells") > 0).select(
-        "instrument_id", F.to_date("__event").alias("test_day"), "wells", "error_wells")
-
-
-def daily_error_counts_stream(stream: DataFrame, sink: str, checkpoint: str,
+    waiting = f"{target.rstrip('/')}/_open"
+    parts = part_names(spark, waiting)
+    done, before = (int(x) for x in parts[-1].split("_")) if parts else (-1, 0)
+    if batch_id <= done:
+        return
+    tick = closing_time(test_day(), lateness_days)
+    seen = batch.agg(F.max(F.unix_micros(F.when(F.col("log_seq").isNull(), tick).otherwise(F.col("loaded_at"))))).first()[0]
+    clock = max(before, seen or 0)
+
+    closing = F.unix_micros(closing_time(F.col("test_day"), lateness_days))
+    # a generator reads each test day once, however often it is compared
+    wells = (batch.where(F.col("log_seq").isNotNull())
+             .select("instrument_id", "log_seq", "loaded_at", "error_count", F.explode(F.array(test_day())).alias("test_day"))
+             .where((closing > F.unix_micros("loaded_at")) & (closing > before))
+             .select("instrument_id", "test_day", "log_seq", (F.col("error_count") > 0).alias("failed")))
+    if parts:
+        wells = wells.unionByName(spark.read.schema(OPEN_WELLS).parquet(f"{waiting}/part={parts[-1]}"))
+    # dealt by day, so that each well is shuffled once and counted where it arrives
+    counts = count_wells(wells.where(closing <= clock).repartition("instrument_id", "test_day"),
+                         ["instrument_id", "test_day"], {"error_wells": F.col("failed")})
+    append_part(spark, target, _batch_name(batch_id), counts if kept is None else counts.where(kept))
+    append_part(spark, waiting, f"{_batch_name(batch_id)}_{clock:020d}", wells.where(closing > clock))
+
+
+def daily_error_counts_stream(stream: DataFrame, target: str, checkpoint: str,
                               lateness_days: int = DEFAULT_LATENESS_DAYS, once: bool = True) -> StreamingQuery:
-    return _start(daily_counts(stream, lateness_days), checkpoint, once, format="parquet", outputMode="append",
-                  option=("path", sink))
+    """Wells and error wells per (instrument, test day) over on-time rows, as a part of ``target`` once a day closes."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        close_days(stream.sparkSession, batch, batch_id, target, lateness_days)
+    return _start(stream, checkpoint, once, foreachBatch=apply)
 
 
-def instrument_error_alerts_stream(stream: DataFrame, sink: str, checkpoint: str,
+def instrument_error_alerts_stream(stream: DataFrame, target: str, checkpoint: str,
                                    lateness_days: int = DEFAULT_LATENESS_DAYS, min_errors: int = MIN_ALERT_ERRORS,
                                    min_share_percent: int = MIN_ALERT_SHARE_PERCENT, once: bool = True) -> StreamingQuery:
     """One alert per closed instrument day with enough error wells, by count and by share."""
-    alerts = daily_counts(stream, lateness_days).where(
-        (F.col("error_wells") >= min_errors) & (F.col("error_wells") * 100 >= F.col("wells") * min_share_percent))
-    return _start(alerts, checkpoint, once, format="parquet", outputMode="append", option=("path", sink))
+    alarming = ((F.col("error_wells") >= min_errors)
+                & (F.col("error_wells") * 100 >= F.col("wells") * min_share_percent))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        close_days(stream.sparkSession, batch, batch_id, target, lateness_days, alarming)
+    return _start(stream, checkpoint, once, foreachBatch=apply)
 
 
 # ---------------------------------------------------------------- keyed tables and reports, per micro-batch
