@@ -102,20 +102,23 @@ class RateStore:
 
     def _shares(self, rows: DataFrame) -> DataFrame:
         """(plate_id, share): the first row of each plate, and the groups of the report that it is counted in."""
-        month = month_label(test_day())
-        rows = attach_site_names(enrich_instruments(rows, self.instruments), self.sites).select(
-            plate_id().alias("plate_id"), "log_seq", "error_count", month.alias("test_month_year"), *RATE_KEYS[1:])
-        hit = F.when(F.col("error_count") > 0, F.struct(*RATE_KEYS))
-        return rows.groupBy("plate_id").agg(F.struct(
+        hit = F.coalesce(F.col("error_count") > 0, F.lit(False))
+        # A plate's wells differ in little but their errors, so few rows are left to shuffle, look up and collect.
+        kinds = (rows.select(plate_id().alias("plate_id"), test_day().alias("day"), hit.alias("hit"), "log_seq",
+                             *[F.when(hit, F.col(c)).alias(c) for c in ("instrument_id", "country_code", "error_type_id")])
+                 .groupBy("plate_id", "day", "hit", "instrument_id", "country_code", "error_type_id")
+                 .agg(F.min("log_seq").alias("log_seq")))
+        kinds = attach_site_names(enrich_instruments(kinds, self.instruments), self.sites).withColumn(
+            "test_month_year", month_label(F.col("day")))
+        return kinds.groupBy("plate_id").agg(F.struct(
             F.min(F.struct("log_seq", F.col("test_month_year").alias("month"))).alias("first"),
-            F.array_sort(F.collect_set(hit)).alias("hits")).cast(_SHARE).alias("share"))
+            F.array_sort(F.collect_set(F.when(F.col("hit"), F.struct(*RATE_KEYS)))).alias("hits")).cast(_SHARE).alias("share"))
 
     def _touched_plates(self, table: str, part: str, step: int) -> DataFrame:
         """Every plate that a load or delivery changes, before and after."""
         if table == "rows":
             rows = self.spark.read.schema(ROWS).parquet(f"{self.root}/rows/part={part}")
-            found = self._shares(self._corrected(rows))
-            plates = found.select("plate_id")
+            found, known = self._shares(self._corrected(rows)), self._read("plates", PLATES)
         else:
             keys = self.spark.read.schema(CHANGES).parquet(f"{self.root}/changes/part={part}").select("log_seq").distinct()
             plates = (self._read("rows", ROWS).select("log_seq", "test_record_id")
@@ -123,9 +126,10 @@ class RateStore:
                       .join(keys, "log_seq", "left_semi").select(plate_id().alias("plate_id")).distinct())
             log = self.log().withColumn("of_plate", plate_id())
             found = self._shares(log.join(plates, F.col("of_plate") == F.col("plate_id"), "left_semi").drop("of_plate"))
-        known = (self._read("plates", PLATES).select("plate_id", "after", "step").join(plates, "plate_id", "left_semi")
-                 .groupBy("plate_id").agg(F.max_by("after", "step").alias("before")))
-        both = known.join(found, "plate_id", "full")
+            known = self._read("plates", PLATES).join(plates, "plate_id", "left_semi")
+        known = known.groupBy("plate_id").agg(F.max_by("after", "step").alias("before"))
+        # a load leaves other plates as they are, a correction may take all rows of a plate away
+        both = known.join(found, "plate_id", "right" if table == "rows" else "full")
         if table == "rows":  # plates keep what earlier loads found
             after = F.when(F.col("before").isNull(), F.col("share")).otherwise(F.struct(
                 F.least("before.first", "share.first").alias("first"),

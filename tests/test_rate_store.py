@@ -36,6 +36,11 @@ def test_ten_single_days(spark, scratch, tables):
         check(store, log.where(F.col("day") <= day), tables)
 
 
+def test_wells_are_merged_before_they_are_looked_up(spark, scratch, tables):
+    plan = RateStore(spark, scratch, *tables[1:])._shares(tables[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate ") > plan.rindex("Join ")
+
+
 def rows(spark, *made):
     """(log_seq, record, code, errors, day) and, for changes, whether the row is withdrawn; made up for the test."""
     names = ["log_seq", "test_record_id", "error_type_id", "error_count", "test_date", "withdrawn"]
