@@ -53,3 +53,11 @@ def test_removed_bytes(spark, monkeypatch, length, most):
 
 def test_empty_table(spark):
     assert not remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect()
+
+
+def test_documents_are_returned_without_their_repeats(spark, scratch):
+    digits = "0123456789" * 40  # made-up texts that share these, a blank and the second byte of the character before
+    rows = [(1, f"one é{digits} end"), (2, f"two ©{digits} END"), (3, "alone"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r.text for r in suffixes.unrepeated_documents(spark, scratch).collect()}
+    assert got == {1: "one \ufffdend", 2: "two \ufffdEND", 3: "alone", 4: ""}
