@@ -23,7 +23,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,19 +160,19 @@ def type_columns(df: DataFrame, table: str, columns=None) -> tuple[DataFrame, Da
         if c not in present:
             raise MissingColumnError(table, c)
     types = {f.name: f.dataType for f in TABLE_SCHEMAS[table].fields}
-    typed, failures = [], []
+    typed, unreadable = [], {}
     for c in wanted:
-        raw = F.col(c)
-        t = types[c]
-        value = raw if isinstance(t, T.StringType) else raw.try_cast(t)
-        typed.append(value.alias(c))
-        failures.append(F.when(raw.isNotNull() & value.isNull(), F.lit(c)))
-    extra = [F.col(c) for c in df.columns if c == "stored_pos"]
-    staged = df.select(*typed, *extra, F.filter(F.array(*failures), lambda x: x.isNotNull()).alias("__bad"),
-                       *[F.col(c).alias(f"__raw_{c}") for c in wanted])
-    rows = staged.select(*wanted, *(["stored_pos"] if extra else []))
-    quarantine = staged.where(F.size("__bad") > 0).select(
-        *[F.col(f"__raw_{c}").alias(c) for c in wanted], F.col("__bad").alias("bad_columns"))
+        if isinstance(types[c], T.StringType):  # any text will do
+            typed.append(F.col(c))
+        else:
+            value = F.col(c).try_cast(types[c])
+            typed.append(value.alias(c))
+            unreadable[c] = F.col(c).isNotNull() & value.isNull()
+    rows = df.select(*typed, *(c for c in df.columns if c == "stored_pos"))
+    # the columns are named only for the few rows that have any
+    names = F.array(*[F.when(bad, F.lit(c)) for c, bad in unreadable.items()]).cast("array<string>")
+    quarantine = df.where(reduce(Column.__or__, unreadable.values(), F.lit(False))).select(
+        *wanted, F.filter(names, lambda x: x.isNotNull()).alias("bad_columns"))
     return rows, quarantine
 
 

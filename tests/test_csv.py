@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from assayqc.plans.code_list import code_list_errors
 from assayqc.plans.incremental import append_code_list_errors, part_names
-from assayqc.sources.csv import read_csv_text, write_csv
+from assayqc.sources.csv import read_csv_text, type_columns, write_csv
 from assayqc.sources import csv_ranges
 from assayqc.sources.csv_ranges import records_of_range
 from assayqc.sources.tables import read_table
@@ -98,3 +98,14 @@ def test_a_range_is_read_in_pieces(monkeypatch, scratch):
     batches = list(csv_ranges._split_records([ranges]))
     assert [r.encode() for b in batches for r in b.column(2).to_pylist()] == records
     assert max(b.num_rows for b in batches) < 10
+
+
+def test_only_typed_columns_are_checked_for_unreadable_values(spark):
+    rows = spark.createDataFrame([("S1", "7", None), ("S2", "seven", "x")],  # made up for the test
+                                 "instrument_id string, log_seq string, country_code string")
+    typed, quarantine = type_columns(rows, "plate_activity", rows.columns)
+    assert spark_rows(typed) == [("S1", 7, None), ("S2", None, "x")]
+    assert spark_rows(quarantine) == [("S2", "seven", "x", ("log_seq",))]
+    plan = quarantine._jdf.queryExecution().analyzed().toString()
+    checked = next(line for line in plan.splitlines() if "Filter " in line)
+    assert "log_seq" in checked and "country_code" not in checked
