@@ -88,6 +88,19 @@ def test_a_large_file_is_read_by_several_tasks(spark, scratch):
     assert sum(r["count"] for r in rows) == 20_000 and len(rows) > 4 and max(r["count"] for r in rows) < 10_000
 
 
+def test_fields_are_parsed_alike_together_and_one_by_one():
+    # made-up records; each of the odd ones makes the whole batch be taken apart record by record
+    plain = ['a,"b ""c"", d"\n', '"x\ny",\r\n', "\n", '"",NA\n', "\r\n", ' é , "\n'.replace('"', "z")]
+    expected = [("a", 'b "c", d'), ("x\ny", None), ("", None), (" é ", " z")]
+    odd = {'5" disk,1\n': ('5" disk', "1"), '"a"b,1\n': ('"a"b', "1"), "one\n": ("one", None), "1,2,3": ("1", "2")}
+    for lines, last in [([], None), *(([line], row) for line, row in odd.items())]:
+        records = pa.array(["left out", *plain, *lines])[1:]
+        rows, fields = csv_ranges.parse_records(records, 2)
+        got = [tuple(None if v == "NA" else v for v in r) for r in zip(*(f.to_pylist() for f in fields), strict=True)]
+        assert got == expected + [last] * len(lines)
+        assert rows.tolist() == [0, 1, 3, 5, *[6] * len(lines)]
+
+
 def test_a_range_is_read_in_pieces(monkeypatch, scratch):
     monkeypatch.setattr(csv_ranges, "PIECE_BYTES", 100)
     records = [b'%d,"line\nbreak"\n' % i for i in range(500)] + [b'500,"' + b"\n" * 1000 + b'"\n', b"501,x"]
