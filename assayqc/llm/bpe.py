@@ -1,10 +1,10 @@
 """Byte-level BPE as a transducer, and streaming decoding.
 
 A token sequence is the BPE encoding of a word exactly when each two neighbours stay apart if encoded together. So
-the encoder is a transducer over bytes: it follows every token that may be under way, and a new token may start
-only where the tokens so far end in an allowed neighbour. The transducer is made deterministic state by state, as
-texts need them. A token goes out as soon as all readings still open agree on it, after at most the bytes of the
-longest token.
+the encoder is a transducer over bytes: its state is the token before and the bytes of the one under way, and a new
+token may start only where the one before is an allowed neighbour. Readings are followed one at a time, the longest
+token first. As the bytes up to any place have one encoding only, no place is reached twice, and nothing has to be
+kept of a reading that comes to an end.
 """
 
 from __future__ import annotations
@@ -29,9 +29,11 @@ from assayqc.sources.tables import table_path
 # How the vocabulary splits a text before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Entries kept per task; beyond them the table starts anew, which costs time but changes no result.
-MAX_STATES = 200_000
+# Entries that each worker process keeps; beyond them a table starts anew, which costs time but changes no result.
+# Longer chunks seldom come again and are not kept.
+MAX_PAIRS = 150_000
 MAX_CHUNKS = 300_000
+KEPT_LENGTH = 50
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -43,22 +45,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class MergeTransducer:
     """Encodes words, the pieces that the split pattern yields, into token ids."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
+    def __init__(self, ranks: dict[bytes, int], max_pairs: int = MAX_PAIRS):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.starts = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.max_states = max_states
+        # Every beginning of a token, with the rank of those that are tokens themselves, else -1.
+        self.beginnings = {token[:i]: -1 for token in ranks for i in range(1, len(token))} | ranks
+        self.max_pairs = max_pairs
         self._spines: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
         self._apart: dict[tuple[int, int], bool] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        # A reading: bytes of the token under way, the token before it, tokens not yet sent out.
-        start = ((b"", -1, ()),)
-        self._numbers = {start: 0}
-        self._states = [start]
-        # By state * 256 + byte: tokens sent out and the next state.
-        self._steps: dict[int, tuple[tuple[int, ...], int]] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge makes this one."""
@@ -103,46 +97,38 @@ class MergeTransducer:
                     i += 1
                 else:
                     j += 1
-            if len(self._apart) >= 4 * self.max_states:
+            if len(self._apart) >= self.max_pairs:
                 self._apart.clear()
             self._apart[left, right] = known
         return known
 
-    def _step(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
-        readings, added = [], bytes((byte,))
-        for part, before, waiting in self._states[state]:
-            part += added
-            if part in self.starts:
-                readings.append((part, before, waiting))
-            token = self.ranks.get(part)
-            if token is not None and self.apart(before, token):
-                readings.append((b"", token, (*waiting, token)))
-        # The least and the greatest agree on exactly what all agree on.
-        least, greatest = min(r[2] for r in readings), max(r[2] for r in readings)
-        common = 0
-        for one, other in zip(least, greatest, strict=False):
-            if one != other:
+    def _tokens_at(self, word: bytes, start: int) -> list[int]:
+        """All tokens that start at a place of the word, the longest last."""
+        found, beginning = [], self.beginnings.get
+        for end in range(start + 1, len(word) + 1):
+            if (rank := beginning(word[start:end])) is None:
                 break
-            common += 1
-        if common:
-            readings = [(part, before, waiting[common:]) for part, before, waiting in readings]
-        following = tuple(readings)
-        number = self._numbers.setdefault(following, len(self._states))
-        if number == len(self._states):
-            self._states.append(following)
-        self._steps[state << 8 | byte] = made = (least[:common], number)
-        return made
+            if rank >= 0:
+                found.append(rank)
+        return found
 
     def encode(self, word: bytes) -> list[int]:
-        if len(self._states) > self.max_states:
-            self._reset()
         out: list[int] = []
-        state, step = 0, self._steps.get
-        for byte in word:
-            sent, state = step(state << 8 | byte) or self._step(state, byte)
-            if sent:
-                out += sent
-        return out + [t for part, _, waiting in self._states[state] if not part for t in waiting]
+        at, before, untried = 0, -1, []
+        while at < len(word):
+            untried.append(self._tokens_at(word, at))
+            # go back while no token that is left may follow the one before
+            while not (choices := untried[-1]) or not self.apart(before, choices[-1]):
+                if choices:
+                    choices.pop()
+                else:
+                    untried.pop()
+                    at -= len(self.tokens[out.pop()])
+                    before = out[-1] if out else -1
+            before = choices.pop()
+            out.append(before)
+            at += len(self.tokens[before])
+        return out
 
 
 class TextEncoder:
@@ -153,17 +139,20 @@ class TextEncoder:
         self.transducer = MergeTransducer(ranks)
         self.known: dict[str, bytes] = {}
 
+    def _keep(self, piece: str, ids: bytes) -> bytes:
+        if len(piece) <= KEPT_LENGTH:
+            if len(self.known) >= MAX_CHUNKS:
+                self.known.clear()
+            self.known[piece] = ids
+        return ids
+
     def _word(self, word: str) -> bytes:
         ids = self.transducer.encode(word.encode())
-        self.known[word] = made = struct.pack(f"<{len(ids)}I", *ids)
-        return made
+        return self._keep(word, struct.pack(f"<{len(ids)}I", *ids))
 
     def _chunk(self, chunk: str) -> bytes:
-        if len(self.known) >= MAX_CHUNKS:
-            self.known.clear()
         known = self.known.get
-        self.known[chunk] = made = b"".join([known(w) or self._word(w) for w in self.words.findall(chunk)])
-        return made
+        return self._keep(chunk, b"".join([known(w) or self._word(w) for w in self.words.findall(chunk)]))
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""

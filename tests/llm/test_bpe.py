@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -36,6 +37,19 @@ def test_a_small_state_table_gives_the_same_ids(ranks):
     assert [MergeTransducer(ranks, 10).encode(w) for w in words] == [MergeTransducer(ranks).encode(w) for w in words]
 
 
+def test_little_is_kept_of_words_that_do_not_come_again(ranks):
+    encoder, rng = TextEncoder(ranks), random.Random(2)
+    tracemalloc.start()
+    # made-up words, most of them different, and long ones as in encoded files
+    for _ in range(10_000):
+        encoder.encode("".join(rng.choices("aeinorst", k=10)))
+    for _ in range(100):
+        encoder.encode("".join(rng.choices("aeinorst", k=10_000)))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 20_000_000
+
+
 def test_decoding_in_single_ids(ranks):
     encoder = TextEncoder(ranks)
     for text in odd_texts()[:300]:
