@@ -209,17 +209,27 @@ def instrument_error_streaks(activity: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- plates
 
 def plate_error_summary(activity: DataFrame) -> DataFrame:
-    """One row per plate: first instrument, wells, error wells, distinct codes, first failing well, month."""
-    rows = activity.select(plate_id().alias("plate_id"), "log_seq", "instrument_id", "test_record_id",
-                           "error_type_id", F.coalesce(_hit(), F.lit(False)).alias("hit"), test_day().alias("day"))
-    wells = rows.distinct()
-    per_plate = wells.groupBy("plate_id").agg(
-        F.min_by("instrument_id", "log_seq").alias("instrument_id"),
-        F.count(F.lit(1)).alias("wells"),
-        F.sum(F.col("hit").cast("int")).cast("bigint").alias("error_wells"),
-        F.count_distinct(F.when(F.col("hit"), F.col("error_type_id"))).alias("distinct_codes"),
-        F.min_by("test_record_id", F.when(F.col("hit"), F.col("log_seq"))).alias("first_error_record"),
-        F.min_by("day", "log_seq").alias("first_day"))
+    """One row per plate: first instrument, wells, error wells, distinct codes, first failing well, month.
+
+    Log positions are marked in blocks of 64 bits, where repeated rows fall together. A plate's wells lie close to each
+    other in the log, so its sound wells are merged into a few rows by the tasks that read them.
+    """
+    hit = F.coalesce(_hit(), F.lit(False))
+    blocks = (activity.select(plate_id().alias("plate_id"), "instrument_id", "log_seq", test_day().alias("day"), hit.alias("hit"),
+                              F.when(hit, F.col("test_record_id")).alias("record"),
+                              F.when(hit, F.col("error_type_id")).alias("code"),
+                              F.shiftright("log_seq", 6).alias("block"))
+              .groupBy("plate_id", "instrument_id", "hit", "record", "code", "block")
+              .agg(F.bit_or(F.expr("shiftleft(1L, int(log_seq & 63))")).alias("marks"),
+                   F.min("log_seq").alias("first"), F.min_by("day", "log_seq").alias("day")))
+    wells = F.bit_count("marks")
+    per_plate = blocks.groupBy("plate_id").agg(
+        F.min_by("instrument_id", "first").alias("instrument_id"),
+        F.sum(wells).cast("bigint").alias("wells"),
+        F.sum(F.when(F.col("hit"), wells).otherwise(0)).cast("bigint").alias("error_wells"),
+        F.count_distinct("code").alias("distinct_codes"),
+        F.min_by("record", F.when(F.col("hit"), F.col("first"))).alias("first_error_record"),
+        F.min_by("day", "first").alias("first_day"))
     return per_plate.select("plate_id", "instrument_id", "wells", "error_wells", "distinct_codes",
                             "first_error_record", F.date_format("first_day", "MM-yyyy").alias("first_month"))
 
